@@ -1,0 +1,89 @@
+"""A Parquet table updated by key from micro-batches, exactly once across restarts.
+
+Rows are hash-bucketed on the key into ``bucket=<n>`` partitions. A micro-batch reads
+only the buckets it touches (partition pruning), merges its rows with them, and
+replaces just those buckets (dynamic partition overwrite). The merge functions used
+here are idempotent and order-free (a max over each key's candidates, or the latest
+full aggregate values), so a micro-batch that is re-run after a failure rewrites the
+same buckets with the same rows: nothing is lost or counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinespark.session import cut_lineage
+
+BUCKETS = 64
+
+
+def _bucket(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+
+
+def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = BUCKETS) -> None:
+    """Create (or replace) the whole table from ``df``."""
+    df.withColumn("bucket", _bucket(keys, buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The table's rows, without the bucket column."""
+    return spark.read.parquet(path).drop("bucket")
+
+
+def merge_keyed(
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> None:
+    """Merge ``updates`` into the table at ``path``: ``merge(existing_rows, updates)`` must
+    return one row per key of the touched buckets."""
+    spark = updates.sparkSession
+    if not _exists(spark, path):
+        merge(updates.limit(0), updates).withColumn("bucket", _bucket(keys, buckets)).write.mode(
+            "overwrite").partitionBy("bucket").parquet(path)
+        return
+    # The touched bucket numbers: at most ``buckets`` small integers.
+    touched = [r[0] for r in updates.select(_bucket(keys, buckets).alias("b")).distinct().collect()]
+    if not touched:
+        return
+    existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
+    # Materialize the merged buckets before replacing them, so the write never reads its own output.
+    merged = cut_lineage(merge(existing, updates).withColumn("bucket", _bucket(keys, buckets)))
+    with _dynamic_overwrite(spark):
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+class _dynamic_overwrite:
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
+        return False
+
+
+def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge that keeps existing rows whose key is not updated and takes updated rows as they are."""
+    def merge(existing: DataFrame, updates: DataFrame) -> DataFrame:
+        cols = updates.columns
+        kept = existing.join(updates.select(*keys), keys, "left_anti").select(*cols)
+        return kept.unionByName(updates.select(*cols))
+
+    return merge
