@@ -47,6 +47,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint (survives executor loss) and return it."""
+    """Materialize ``df`` as a reliable checkpoint (survives executor loss) and return it.
+
+    The input is cached while the checkpoint is written, so it is computed once
+    instead of once for the action and again for the checkpoint files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
