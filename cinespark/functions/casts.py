@@ -15,14 +15,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c) -> Column:
+    """Text without surrounding white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def to_float(c) -> Column:
     """Text read as a decimal number, as a double; junk, NaN and infinities give null."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))
 
 
 def _truncated(c, target: str) -> Column:
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(_NUMBER), t.try_cast("decimal(38,6)").try_cast(target))
 
 
@@ -38,7 +43,7 @@ def to_long(c) -> Column:
 
 def parse_date(c) -> Column:
     """ISO date text to a date; a bare year means 1 January; impossible dates and junk give null."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(_DATE), t.try_cast("date"))
 
 

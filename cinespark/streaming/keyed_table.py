@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cinespark.session import cut_lineage
 
-BUCKETS = 64
+BUCKETS = 32
 
 
 def _bucket(keys: list[str], buckets: int):
@@ -31,9 +31,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
+def _write_buckets(df: DataFrame, path: str) -> None:
+    """Write rows carrying ``bucket`` so that each bucket folder is written by one task."""
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
 def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = BUCKETS) -> None:
     """Create (or replace) the whole table from ``df``."""
-    df.withColumn("bucket", _bucket(keys, buckets)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    _write_buckets(df.withColumn("bucket", _bucket(keys, buckets)), path)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
@@ -52,8 +57,7 @@ def merge_keyed(
     return one row per key of the touched buckets."""
     spark = updates.sparkSession
     if not _exists(spark, path):
-        merge(updates.limit(0), updates).withColumn("bucket", _bucket(keys, buckets)).write.mode(
-            "overwrite").partitionBy("bucket").parquet(path)
+        _write_buckets(merge(updates.limit(0), updates).withColumn("bucket", _bucket(keys, buckets)), path)
         return
     # The touched bucket numbers: at most ``buckets`` small integers.
     touched = [r[0] for r in updates.select(_bucket(keys, buckets).alias("b")).distinct().collect()]
@@ -63,7 +67,7 @@ def merge_keyed(
     # Materialize the merged buckets before replacing them, so the write never reads its own output.
     merged = cut_lineage(merge(existing, updates).withColumn("bucket", _bucket(keys, buckets)))
     with _dynamic_overwrite(spark):
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(path)
+        _write_buckets(merged, path)
 
 
 class _dynamic_overwrite:
