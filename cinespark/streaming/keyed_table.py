@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,13 @@ def _bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
@@ -56,7 +59,7 @@ def merge_keyed(
     """Merge ``updates`` into the table at ``path``: ``merge(existing_rows, updates)`` must
     return one row per key of the touched buckets."""
     spark = updates.sparkSession
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         _write_buckets(merge(updates.limit(0), updates).withColumn("bucket", _bucket(keys, buckets)), path)
         return
     # The touched bucket numbers: at most ``buckets`` small integers.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -92,7 +94,12 @@ def test_approx_keyword_bounds(spark, data_root):
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    text = out.getvalue()
+    assert "Physical Plan" in text
+    return text
 
 
 def test_cleaning_and_ranking_stay_in_the_jvm(spark, data_root):
