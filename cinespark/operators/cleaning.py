@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cinespark.functions.casts import parse_date, to_float, to_int, to_long
 from cinespark.functions.literals import collection_name, genre_names, tagline_tokens
 from cinespark.functions.scoring import is_half_step
+from cinespark.operators.basic import drop_columns, require_not_null
 
 CLEAN_MOVIE_COLUMNS = [
     "belongs_to_collection", "genres", "id", "release_date", "tagline", "title",
@@ -76,8 +77,7 @@ def clean_movies(raw: DataFrame) -> DataFrame:
     dropped (see :func:`rejected_movies`). Genres become cleaned names, the collection
     record becomes its name, the tagline is kept and also split into tokens.
     """
-    typed = typed_movies(raw)
-    return _flatten(typed.where(F.col("reason").isNull()))
+    return _flatten(require_not_null(typed_movies(raw), REQUIRED_MOVIE_COLUMNS))
 
 
 def rejected_movies(raw: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def rejected_movies(raw: DataFrame) -> DataFrame:
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """Ratings typed, with the timestamp dropped and userId kept; nothing is filtered."""
-    return raw.select(
+    return drop_columns(raw, ["timestamp"]).select(
         F.col("userId").cast("bigint"), F.col("movieId").cast("bigint"), F.col("rating").cast("double")
     )
 

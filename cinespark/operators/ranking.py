@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinespark.functions.scoring import weighted_rating
+from cinespark.operators.basic import exact_quantile, global_mean, quantile_filter, sort_by, top_k
 
 QUANTILE = 0.9
 # Relative rank accuracy of the approximate quantile is 1 / APPROX_ACCURACY.
@@ -45,21 +46,16 @@ def rank_movies(movies: DataFrame, q: float = QUANTILE) -> DataFrame:
 
     C and m come from all rows before filtering; repeated rows are scored separately.
     """
-    stats = vote_thresholds(movies, q)
-    m = stats.select("vote_count_q90").scalar()
-    c = stats.select("mean_vote_average").scalar()
-    return (
-        movies.where(F.col("vote_count") >= m)
-        .select("id", "title", weighted_rating("vote_count", "vote_average", m, c).alias("score"))
-        .orderBy(*_order())
-    )
+    m = exact_quantile(movies, "vote_count", q)
+    c = global_mean(movies, "vote_average")
+    scored = quantile_filter(movies, "vote_count", q).select(
+        "id", "title", weighted_rating("vote_count", "vote_average", m, c).alias("score"))
+    return sort_by(scored, "score", ["id", "title"])
 
 
 def top_ranked_movies(movies: DataFrame, k: int = 5, q: float = QUANTILE) -> DataFrame:
     """The first ``k`` rows of :func:`rank_movies`, numbered from 1."""
-    top = rank_movies(movies, q).limit(k)
-    w = Window.orderBy(*_order())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "title", "score").orderBy("rank")
+    return top_k(rank_movies(movies, q), "score", k, ["id", "title"])
 
 
 def rank_movies_per_genre(links: DataFrame, k: int = 10, q: float = QUANTILE) -> DataFrame:

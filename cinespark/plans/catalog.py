@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinespark.operators import catalog as cat
 from cinespark.operators import cleaning, ranking, reports
-from cinespark.plans.common import movies, write_table
+from cinespark.operators.basic import sort_by
+from cinespark.plans.common import movies, output_path, write_table
 from cinespark.sources import tables
 from cinespark.sources.files import stage_dataset
-from cinespark.plans.common import output_path
 
 
 def stage_movies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def approx_vote_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def rank_movies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The vote-weighted ranking, written as a table (best first)."""
     ranked = write_table(ranking.rank_movies(movies(spark, folder)), spark, "movies_ranking", out)
-    return ranked.orderBy(*ranking._order())
+    return sort_by(ranked, "score", ["id", "title"])
 
 
 def top_ranked_movies(spark: SparkSession, folder: str) -> DataFrame:
