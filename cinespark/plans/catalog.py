@@ -110,3 +110,15 @@ def catalog_reports(spark: SparkSession, folder: str, out: str | None = None) ->
         for name, df in reports.catalog_reports(movies(spark, folder)).items()
     }
     return reports.union_reports(written)
+
+
+def genre_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.genre_year_counts(movies(spark, folder))
+
+
+def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog vote figures of each movie id beside its users' current ratings."""
+    from cinespark.operators import ratings as rt
+
+    stats = rt.movie_rating_stats(rt.latest_ratings(tables.ratings_raw(spark, folder)))
+    return cat.movie_rating_summary(cat.distinct_clean_movies(movies(spark, folder)), stats)

@@ -115,3 +115,17 @@ def test_similarity_has_no_cartesian_product(spark, data_root):
     for df in (sim.similar_movies(docs), sim.similar_movies_top_k(docs)):
         text = plan_text(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_movie_rating_summary_matches_its_parts(spark, data_root):
+    from cinespark.operators import ratings as rt
+
+    folder = f"{data_root}/odd"
+    clean = movies(spark, folder)
+    stats = rt.movie_rating_stats(rt.latest_ratings(tables.ratings_raw(spark, folder))).toPandas()
+    got = catalog.movie_rating_summary(spark, folder).toPandas()
+    assert len(got) == got.id.nunique() == clean.select("id").distinct().count()
+    merged = got.merge(stats, left_on="id", right_on="movieId", how="left", suffixes=("", "_s"))
+    assert (merged.ratings == merged.ratings_s.fillna(0)).all()
+    rated = merged[merged.ratings > 0]
+    assert ((rated.mean_rating - rated.mean_rating_s).abs() < 1e-12).all()
