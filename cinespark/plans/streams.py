@@ -15,7 +15,6 @@ from cinespark.plans.common import output_path
 from cinespark.sources import tables
 from cinespark.streaming import movies as ms
 from cinespark.streaming import ratings as rs
-from cinespark.streaming.keyed_table import read_keyed
 
 FEED_FILES = "rating_updates.parquet"
 CATALOG_FILES = "movies_raw.parquet"
@@ -49,7 +48,7 @@ def rating_stream_upsert(spark: SparkSession, folder: str, base: str | None = No
     dump = tables.ratings_raw(spark, ratings_folder or folder)
     current = rt.dump_as_current(rt.latest_ratings(dump))
     rs.upsert(rs.event_stream(spark, folder, file_glob), current, f"{base}/current", f"{base}/_checkpoint")
-    return read_keyed(spark, f"{base}/current")
+    return rs.read_current(spark, f"{base}/current")
 
 
 def movie_files_stream_clean(spark: SparkSession, folder: str, base: str | None = None,

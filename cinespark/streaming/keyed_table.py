@@ -1,11 +1,17 @@
-"""A Parquet table updated by key from micro-batches, exactly once across restarts.
-
-Rows are hash-bucketed on the key into ``bucket=<n>`` partitions. A micro-batch reads
-only the buckets it touches (partition pruning), merges its rows with them, and
-replaces just those buckets (dynamic partition overwrite). The merge functions used
-here are idempotent and order-free (a max over each key's candidates, or the latest
-full aggregate values), so a micro-batch that is re-run after a failure rewrites the
-same buckets with the same rows: nothing is lost or counted twice.
+"""A keyed table kept by streaming jobs as a log of per-micro-batch changes (merge on read).
+
+Each micro-batch writes only its own rows, reduced to one row per key, into the folder
+``batch=<id>``; replaying a micro-batch after a failure replaces that folder with the
+same rows, so every batch is applied exactly once. Writing costs the size of the batch,
+not of the table. Readers reduce all batches per key:
+
+* running aggregates (a streaming aggregation in update mode emits a key's full new
+  value) keep the row of the highest batch id;
+* the current-ratings table keeps the latest rating by its own ordering, which is
+  idempotent and independent of batch order.
+
+The reduction is a grouped partial aggregate per key. A compacted snapshot can be
+written with :func:`write_snapshot` and used as the seed of a new log.
 """
 
 from __future__ import annotations
@@ -16,13 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinespark.session import cut_lineage
-
-BUCKETS = 32
-
-
-def _bucket(keys: list[str], buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+SEED_BATCH = -1
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -34,63 +34,39 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    """Write rows carrying ``bucket`` so that each bucket folder is written by one task."""
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write (or rewrite) one micro-batch's rows as ``<path>/batch=<batch_id>``."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def write_keyed(df: DataFrame, path: str, keys: list[str], buckets: int = BUCKETS) -> None:
-    """Create (or replace) the whole table from ``df``."""
-    _write_buckets(df.withColumn("bucket", _bucket(keys, buckets)), path)
+def seed(df: DataFrame, path: str) -> None:
+    """Write the table's starting rows once, as the batch before the first micro-batch."""
+    if not table_exists(df.sparkSession, f"{path}/batch={SEED_BATCH}"):
+        write_batch(df, path, SEED_BATCH)
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows, without the bucket column."""
-    return spark.read.parquet(path).drop("bucket")
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All logged rows with their ``batch`` id."""
+    return spark.read.parquet(path)
 
 
-def merge_keyed(
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    buckets: int = BUCKETS,
-) -> None:
-    """Merge ``updates`` into the table at ``path``: ``merge(existing_rows, updates)`` must
-    return one row per key of the touched buckets."""
-    spark = updates.sparkSession
-    if not table_exists(spark, path):
-        _write_buckets(merge(updates.limit(0), updates).withColumn("bucket", _bucket(keys, buckets)), path)
-        return
-    # The touched bucket numbers: at most ``buckets`` small integers.
-    touched = [r[0] for r in updates.select(_bucket(keys, buckets).alias("b")).distinct().collect()]
-    if not touched:
-        return
-    existing = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
-    # Materialize the merged buckets before replacing them, so the write never reads its own output.
-    merged = cut_lineage(merge(existing, updates).withColumn("bucket", _bucket(keys, buckets)))
-    with _dynamic_overwrite(spark):
-        _write_buckets(merged, path)
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the row of the highest batch id (the key's newest full value)."""
+    values = [c for c in rows.columns if c not in keys and c != "batch"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-class _dynamic_overwrite:
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+def read_replaced(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The table where each micro-batch replaced the rows of the keys it carries."""
+    return latest_per_key(read_log(spark, path), keys)
 
-    def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
-        return False
 
+def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table under an idempotent, order-free ``merge`` of all logged rows."""
+    return merge(read_log(spark, path).drop("batch"))
 
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge that keeps existing rows whose key is not updated and takes updated rows as they are."""
-    def merge(existing: DataFrame, updates: DataFrame) -> DataFrame:
-        cols = updates.columns
-        kept = existing.join(updates.select(*keys), keys, "left_anti").select(*cols)
-        return kept.unionByName(updates.select(*cols))
 
-    return merge
+def write_snapshot(current: DataFrame, path: str) -> None:
+    """Write a compacted table (e.g. the result of a read) to ``path``, replacing it."""
+    current.write.mode("overwrite").parquet(path)
