@@ -10,19 +10,20 @@ so broadcasting it is safe at any data size.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinespark.session import cut_lineage
+
 _LOW_BITS = 33
 
 
 def with_positions(df: DataFrame, order, name: str = "position") -> DataFrame:
     """``df`` plus a dense 1-based ``name`` column following ``order`` (a list of sort columns)."""
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    # Cached so that the per-partition counts and the rows come from the same sort. A lost
-    # block is recomputed through the same range partitioner and sort, so its ids repeat.
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    # Materialized once (a reliable checkpoint) so that the per-partition counts and the
+    # rows come from the same sort, also after an executor loss.
+    tagged = cut_lineage(tagged)
     part = F.shiftright(F.col("_mid"), _LOW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
