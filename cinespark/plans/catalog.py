@@ -105,10 +105,15 @@ def movies_per_year(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The five catalog reports, each written as its own table; returns their union."""
     base = output_path(spark, "catalog_reports", out)
-    written = {
-        name: write_table(df, spark, name, f"{base}/{name}")
-        for name, df in reports.catalog_reports(movies(spark, folder)).items()
-    }
+    # The clean catalog feeds five reports: cleaned once for this job.
+    clean = movies(spark, folder).persist()
+    try:
+        written = {
+            name: write_table(df, spark, name, f"{base}/{name}")
+            for name, df in reports.catalog_reports(clean).items()
+        }
+    finally:
+        clean.unpersist()
     return reports.union_reports(written)
 
 

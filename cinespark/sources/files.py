@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,16 @@ def parquet_sink(df: DataFrame, path: str) -> DataFrame:
 def stage_dataset(df: DataFrame, path: str, drop: tuple[str, ...] = ()) -> DataFrame:
     """Copy a raw table into a staging Parquet table, dropping only the named columns.
 
-    The staged row count is checked against the source; a mismatch raises.
+    The rows read are counted while they are written (an observed metric, no extra scan)
+    and checked against the rows of the written table; a mismatch raises.
     """
     src = df.drop(*drop) if drop else df
-    expected = src.count()
-    staged = parquet_sink(src, path)
+    seen = Observation("staged_rows")
+    staged = parquet_sink(src.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    expected = seen.get["rows"]
     got = staged.count()
     if got != expected:
-        raise RuntimeError(f"staging {path}: wrote {got} rows, expected {expected}")
+        raise RuntimeError(f"staging {path}: wrote {got} rows, read {expected}")
     return staged
 
 
