@@ -41,9 +41,9 @@ def arrive_in_two_runs(tmp, data, name, job, **kw):
     return job(feed, **kw)
 
 
-@pytest.fixture()
-def data(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(params=["sf0.01", "odd"])
+def data(data_root, request):
+    return f"{data_root}/{request.param}"
 
 
 def batch_kept_events(spark, data):
@@ -109,3 +109,15 @@ def test_replays_are_dropped(spark):
     rows = [(1, 1, 1, 4.0, t, t), (1, 1, 1, 4.0, t, t), (2, 1, 2, None, t, t), (3, 1, 3, 3.7, t, t)]
     df = spark.createDataFrame(rows, tables.RATING_UPDATES_SCHEMA)
     assert [r.event_id for r in kept_events(df).collect()] == [1]
+
+
+def test_bounded_replay_window_on_an_arrival_ordered_feed(spark, data_root, scratch):
+    from cinespark.streaming import ratings as rs
+
+    folder = f"{data_root}/sf0.01"
+    feed = f"{scratch}/feed"
+    split_into(folder, "rating_updates", feed, 4)
+    rs.ingest(rs.event_stream(spark, feed, "*.parquet", max_files_per_trigger=1), f"{scratch}/events",
+              f"{scratch}/ckpt", replay_window="1 day")
+    got = spark.read.parquet(f"{scratch}/events")
+    assert rows_of(got.collect()) == rows_of(batch_kept_events(spark, folder).collect())
