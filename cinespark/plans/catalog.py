@@ -33,26 +33,32 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def movie_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five clean movies by id, numbered."""
     return cat.movie_preview(movies(spark, folder))
 
 
 def movie_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids on two or more clean rows, with rows and distinct versions."""
     return cat.movie_id_conflicts(movies(spark, folder))
 
 
 def distinct_clean_movies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The clean catalog with one row per movie id, written as a table."""
     return write_table(cat.distinct_clean_movies(movies(spark, folder)), spark, "distinct_clean_movies", out)
 
 
 def movie_genre_links(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per clean movie row and listed genre, with its 1-based place."""
     return cat.movie_genre_links(movies(spark, folder))
 
 
 def vote_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking's statistics: movies, mean vote average and 0.9 vote-count quantile."""
     return ranking.vote_thresholds(movies(spark, folder))
 
 
 def approx_vote_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking's statistics with the vote-count quantile from a sketch."""
     return ranking.approx_vote_thresholds(movies(spark, folder))
 
 
@@ -63,42 +69,52 @@ def rank_movies(spark: SparkSession, folder: str, out: str | None = None) -> Dat
 
 
 def top_ranked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best movies of the ranking, numbered."""
     return ranking.top_ranked_movies(movies(spark, folder))
 
 
 def rank_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best movies of each genre, scored with the genre's own statistics."""
     return ranking.rank_movies_per_genre(cat.genre_links_scored(movies(spark, folder)))
 
 
 def genre_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each genre over all genre lists, most frequent first."""
     return reports.genre_counts(movies(spark, folder))
 
 
 def genre_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's share of all genre listings."""
     return reports.genre_share(movies(spark, folder))
 
 
 def keyword_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each space-separated tagline piece, most frequent first."""
     return reports.keyword_counts(movies(spark, folder))
 
 
 def keyword_top30(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 most frequent tagline pieces, numbered."""
     return reports.keyword_top30(movies(spark, folder))
 
 
 def approx_keyword_top30(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent tagline pieces with counts from mergeable summaries."""
     return reports.approx_keyword_top30(movies(spark, folder))
 
 
 def collection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean movies per named collection, largest first."""
     return reports.collection_counts(movies(spark, folder))
 
 
 def collection_top30(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 largest collections, numbered."""
     return reports.collection_top30(movies(spark, folder))
 
 
 def movies_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean movies per release year, in year order."""
     return reports.movies_per_year(movies(spark, folder))
 
 
@@ -118,6 +134,7 @@ def catalog_reports(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def genre_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings of each genre per release year."""
     return reports.genre_year_counts(movies(spark, folder))
 
 

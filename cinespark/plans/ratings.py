@@ -21,65 +21,80 @@ def stage_ratings(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 
 def clean_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The typed ratings without the timestamp, written as a table."""
     return write_table(cleaning.clean_ratings(tables.ratings_raw(spark, folder)), spark, "clean_ratings", out)
 
 
 def rating_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated (userId, movieId, rating) training rows."""
     return triples(spark, folder)
 
 
 def rejected_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ratings unusable for the model, with the reason, written to a quarantine table."""
     return write_table(cleaning.rejected_ratings(tables.ratings_raw(spark, folder)), spark, "rejected_ratings", out)
 
 
 def user_ratings(spark: SparkSession, folder: str, user: int = DEFAULT_USER) -> DataFrame:
+    """All clean ratings of one user."""
     return rt.user_ratings(cleaning.clean_ratings(tables.ratings_raw(spark, folder)), user)
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest valid rating per user and movie, with how many valid rows it had."""
     return rt.latest_ratings(tables.ratings_raw(spark, folder))
 
 
 def ratings_upsert(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Current ratings after merging the update feed, written as a table."""
     merged = rt.ratings_upsert(tables.ratings_raw(spark, folder), tables.rating_updates(spark, folder))
     return write_table(merged, spark, "current_ratings", out)
 
 
 def movie_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per movie: users with a current rating and their mean rating."""
     return rt.movie_rating_stats(rt.latest_ratings(tables.ratings_raw(spark, folder)))
 
 
 def rank_movies_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The vote-weighted ranking over users' current ratings."""
     return ranking.rank_by_rating_stats(movie_rating_stats(spark, folder))
 
 
 def rating_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid rating with its reproducible cross-validation fold."""
     return rec.rating_folds(triples(spark, folder))
 
 
 def rating_bias_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """The fitted global, movie and user biases as rows."""
     return rec.bias_table(rec.fit_biases(triples(spark, folder)))
 
 
 def baseline_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias-only estimates for every rating request."""
     model = rec.fit_biases(triples(spark, folder))
     return rec.baseline_predictions(tables.rating_requests(spark, folder), model)
 
 
 def rating_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE and MAE of the bias-only estimates on requests with a true rating."""
     return rec.rating_errors(baseline_predictions(spark, folder))
 
 
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Factor-model estimates for every rating request."""
     model = rec.fit_rating_model(triples(spark, folder))
     return rec.predict_ratings(model, tables.rating_requests(spark, folder))
 
 
 def cross_validate_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-fold cross-validation of the factor model: RMSE and MAE per fold, mean and std."""
     return rec.cross_validate(triples(spark, folder))
 
 
 def recommend_top10(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Each user's ten best unrated movies by the factor model, written as a table."""
     tr = triples(spark, folder)
     model = rec.fit_rating_model(tr)
     return write_table(rec.recommend_top_k(model, tr, 10), spark, "recommendations", out)

@@ -22,6 +22,7 @@ CATALOG_FILES = "movies_raw.parquet"
 
 def rating_stream_ingest(spark: SparkSession, folder: str, base: str | None = None,
                          file_glob: str = FEED_FILES) -> DataFrame:
+    """Kept feed events appended to a clean events table, each event id once."""
     base = output_path(spark, "rating_stream_ingest", base)
     rs.ingest(rs.event_stream(spark, folder, file_glob), f"{base}/events", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/events")
@@ -29,6 +30,7 @@ def rating_stream_ingest(spark: SparkSession, folder: str, base: str | None = No
 
 def rating_stream_movie_stats(spark: SparkSession, folder: str, base: str | None = None,
                               file_glob: str = FEED_FILES) -> DataFrame:
+    """Running count and mean of kept feed events per movie."""
     base = output_path(spark, "rating_stream_movie_stats", base)
     rs.movie_stats(rs.event_stream(spark, folder, file_glob), f"{base}/movie_stats", f"{base}/_checkpoint")
     return rs.read_movie_stats(spark, f"{base}/movie_stats")
@@ -36,6 +38,7 @@ def rating_stream_movie_stats(spark: SparkSession, folder: str, base: str | None
 
 def rating_stream_daily_counts(spark: SparkSession, folder: str, base: str | None = None,
                                file_glob: str = FEED_FILES) -> DataFrame:
+    """Per movie and UTC day of rating: counted events and their mean; late events to a side table."""
     base = output_path(spark, "rating_stream_daily_counts", base)
     rs.daily_counts(rs.event_stream(spark, folder, file_glob), f"{base}/daily", f"{base}/late", f"{base}/_checkpoint")
     return rs.read_daily_counts(spark, f"{base}/daily")
@@ -53,6 +56,7 @@ def rating_stream_upsert(spark: SparkSession, folder: str, base: str | None = No
 
 def movie_files_stream_clean(spark: SparkSession, folder: str, base: str | None = None,
                              file_glob: str = CATALOG_FILES, fmt: str = "parquet") -> DataFrame:
+    """Arriving catalog files cleaned row by row; dropped rows to a quarantine table."""
     base = output_path(spark, "movie_files_stream_clean", base)
     raw = ms.catalog_file_stream(spark, folder, fmt, file_glob)
     ms.clean_stream(raw, f"{base}/clean", f"{base}/rejected", f"{base}/_checkpoint")
