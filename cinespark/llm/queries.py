@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.llm.batches import held_out
+from cinespark.llm.languages import fit_languages, with_language
+from cinespark.llm.packing import pack_documents
 from cinespark.llm.quality import QualityModel, fit_quality, with_quality
+from cinespark.llm.token_counts import with_token_counts
 
 GOOD_FROM = 0.3
 
@@ -16,6 +21,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder of tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The quality model of a folder's labels, learned without the held-out documents."""
     labels = read(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
@@ -30,3 +40,26 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from its whole text, to route it to the right corpus."""
+    docs = read(spark, folder, "documents")
+    model = fit_languages(docs.where(~held_out()).select("doc_id", "text", "lang"))
+    predicted = with_language(docs, model, keep=["doc_id"])
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's tokens under a unigram vocabulary, to budget training runs."""
+    docs = read(spark, folder, "documents")
+    return with_token_counts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), keep=["doc_id"])
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences; one row per piece, its ids as a checksum."""
+    pieces = pack_documents(read(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset", "context", "step_id",
+    )
