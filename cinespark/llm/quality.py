@@ -30,23 +30,24 @@ class QualityModel:
     probabilities: tuple[float, ...]
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label") -> QualityModel:
-    """Learn a model from rows of (text, label), label 1 for good and 0 for bad text.
-
-    It learns from ``SAMPLE_ROWS`` rows of each label, chosen by a hash of the text, among
-    texts of 1 to ``SAMPLE_CHARS`` characters; null labels and texts are ignored. Two thirds
-    of them make the dictionaries and the rest the curve, and then the other way round, so
-    that the curve is drawn from texts that its dictionaries have not seen. With fewer than
-    three texts of a label there is nothing to compare, and every text scores the share of
-    good rows in the sample (0.5 without rows).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn a model from documents and rows of (doc_id, label), label 1 for good, 0 for bad text.
+
+    It learns from ``SAMPLE_ROWS`` documents of each label, chosen by a hash of the id; those
+    without text or with more than ``SAMPLE_CHARS`` characters, and null labels, are passed
+    over. Two thirds of them make the dictionaries and the rest the curve, and then the other
+    way round, so that the curve is drawn from texts that its dictionaries have not seen. With
+    fewer than three texts of a label there is nothing to compare, and every text scores the
+    share of good rows (0.5 without rows).
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("label IN (0, 1) AND length(text) BETWEEN 1 AND %d" % SAMPLE_CHARS)
-    shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    shares = {r["label"]: r["count"] for r in labels.where("label IN (0, 1)").groupBy("label").count().collect()}
     texts: dict[int, list[bytes]] = {}
     for wanted in (0, 1):
-        sample = rows.where(F.col("label") == wanted).orderBy(F.xxhash64("text"), "text")
-        texts[wanted] = [r["text"].encode() for r in sample.limit(SAMPLE_ROWS).collect()]
+        chosen = labels.where(F.col("label") == wanted).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+        found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        found = found.where(F.length("text").between(1, SAMPLE_CHARS)).collect()
+        texts[wanted] = [r["text"].encode() for r in sorted(found, key=lambda r: r["doc_id"])]
     share = shares.get(1, 0) / max(1, sum(shares.values())) if shares else 0.5
     if min(len(texts[0]), len(texts[1])) < 3:
         return QualityModel(b"", b"", (0.0,), (share,))

@@ -28,9 +28,8 @@ def tokenizer_file(name: str) -> str:
 
 def quality_model(spark: SparkSession, folder: str) -> QualityModel:
     """The quality model of a folder's labels, learned without the held-out documents."""
-    labels = read(spark, folder, "labels").where(~held_out()).select("doc_id", "quality")
-    labelled = read(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return fit_quality(labelled, label="quality")
+    labels = read(spark, folder, "labels").where(~held_out())
+    return fit_quality(read(spark, folder, "documents"), labels.select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
