@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinespark.llm.batches import held_out
+from cinespark.llm.fingerprints import as_text, resemblance, with_fingerprints
 from cinespark.llm.languages import fit_languages, with_language
 from cinespark.llm.packing import pack_documents
 from cinespark.llm.quality import QualityModel, fit_quality, with_quality
+from cinespark.llm.secrets import example_findings, find_secrets, fit_secrets
 from cinespark.llm.token_counts import with_token_counts
 
 GOOD_FROM = 0.3
@@ -62,3 +64,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "context", "step_id",
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, with its likeness to an edited copy and to its neighbour."""
+    rows = with_fingerprints(read(spark, folder, "documents"))
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text(F.col("sketch")).alias("fingerprint"),
+        as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret candidate in the documents with the forest's verdict, its value as a checksum."""
+    model = fit_secrets(example_findings(spark))
+    findings = find_secrets(read(spark, folder, "documents"), model)
+    return findings.select(
+        "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "secret"
+    )
