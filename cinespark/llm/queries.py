@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cinespark.llm.batches import held_out
 from cinespark.llm.fingerprints import as_text, resemblance, with_fingerprints
 from cinespark.llm.languages import fit_languages, with_language
+from cinespark.llm.near_duplicates import near_duplicates
 from cinespark.llm.packing import pack_documents
 from cinespark.llm.quality import QualityModel, fit_quality, with_quality
 from cinespark.llm.secrets import example_findings, find_secrets, fit_secrets
@@ -87,3 +88,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     return findings.select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "score", "secret"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-equal documents by two-word shingles, and mark the one of each group to keep."""
+    return near_duplicates(read(spark, folder, "documents"), words=2)
