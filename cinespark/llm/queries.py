@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinespark.llm.archives import find_captures, read_records, url_key, with_revisits, write_archives, write_index
 from cinespark.llm.batches import held_out
 from cinespark.llm.fingerprints import as_text, resemblance, with_fingerprints
 from cinespark.llm.languages import fit_languages, with_language
@@ -15,6 +16,7 @@ from cinespark.llm.packing import pack_documents
 from cinespark.llm.quality import QualityModel, fit_quality, with_quality
 from cinespark.llm.secrets import example_findings, find_secrets, fit_secrets
 from cinespark.llm.token_counts import with_token_counts
+from cinespark.session import scratch_path
 
 GOOD_FROM = 0.3
 
@@ -93,3 +95,13 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group near-equal documents by two-word shingles, and mark the one of each group to keep."""
     return near_duplicates(read(spark, folder, "documents"), words=2)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives with a capture index, then read every record back by it."""
+    archive = scratch_path(spark, "archive")
+    captures = write_archives(with_revisits(read(spark, folder, "pages")), archive)
+    write_index(captures, archive)
+    pages = read(spark, folder, "pages").select(url_key(F.col("url")).alias("url_key"), "page_id")
+    records = read_records(find_captures(pages, archive), archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
