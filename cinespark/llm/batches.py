@@ -90,16 +90,19 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts, and each text's number of words.
 
-    Words are runs of bytes other than ASCII white space, with A-Z in lower case. A word's
+    Words are runs of bytes other than ASCII white space, with A-Z in lower case; without
+    ``punctuation`` its ASCII characters separate words too. A word's
     hash is a polynomial of its bytes, taken from differences of one running sum.
     """
     joined = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
-    space = _SPACE[joined]
+    space = (_SPACE if punctuation else _PUNCTUATION)[joined]
     edges = np.flatnonzero(np.diff(space.view(np.int8), prepend=np.int8(1)))
     starts, ends = edges[0::2], edges[1::2]
     powers = np.full(len(joined) + 1, _BASE, dtype=np.uint64)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinespark.llm.archives import find_captures, read_records, url_key, with_revisits, write_archives, write_index
 from cinespark.llm.batches import held_out
+from cinespark.llm.decontamination import find_leaks
 from cinespark.llm.fingerprints import as_text, resemblance, with_fingerprints
 from cinespark.llm.languages import fit_languages, with_language
 from cinespark.llm.near_duplicates import near_duplicates
@@ -105,3 +106,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages").select(url_key(F.col("url")).alias("url_key"), "page_id")
     records = read_records(find_captures(pages, archive), archive)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark's items as (item_id, question, answer): the last sentence is the answer."""
+    text = F.trim("text")
+    answer = F.regexp_extract(text, r"(?s)^.*[.?!]\s+(\S.*)$", 1)
+    return read(spark, folder, "benchmark").select(
+        F.col("item_id").cast("bigint").alias("item_id"),
+        F.left(text, F.length(text) - F.length(answer)).alias("question"),
+        answer.alias("answer"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents contain, so that they don't train on the test."""
+    return find_leaks(read(spark, folder, "documents"), benchmark_items(spark, folder))
