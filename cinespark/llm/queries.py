@@ -11,6 +11,7 @@ from cinespark.llm.archives import find_captures, read_records, url_key, with_re
 from cinespark.llm.batches import held_out
 from cinespark.llm.decontamination import find_leaks
 from cinespark.llm.fingerprints import as_text, resemblance, with_fingerprints
+from cinespark.llm.language_model import language_model_scores
 from cinespark.llm.languages import fit_languages, with_language
 from cinespark.llm.near_duplicates import near_duplicates
 from cinespark.llm.packing import pack_documents
@@ -122,3 +123,8 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find the benchmark items that documents contain, so that they don't train on the test."""
     return find_leaks(read(spark, folder, "documents"), benchmark_items(spark, folder))
+
+
+def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model counted over the whole corpus."""
+    return language_model_scores(read(spark, folder, "documents"))
