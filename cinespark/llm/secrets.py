@@ -13,8 +13,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A candidate: a whole run of 16 or more key characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=\-])(?=[A-Za-z_+/=\-]*[0-9])[A-Za-z0-9_+/=\-]{16,}+"
+# A candidate: a whole run of 16 or more key characters with a digit among them, and its padding.
+CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}+={0,2}"
 CONTEXT_CHARS = 48
 PLACEHOLDER = "[secret]"
 SECRET_FROM = 0.5
