@@ -16,8 +16,8 @@ def _col(c) -> Column:
 
 
 def strip(c) -> Column:
-    """Text without surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Text without surrounding white space (spaces of any script, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def to_float(c) -> Column:
@@ -28,7 +28,10 @@ def to_float(c) -> Column:
 
 def _truncated(c, target: str) -> Column:
     t = strip(c)
-    return F.when(t.rlike(_NUMBER), t.try_cast("decimal(38,6)").try_cast(target))
+    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 0)
+    digits = F.when(whole.rlike("[0-9]"), whole.try_cast(target)).otherwise(F.lit(0).cast(target))
+    value = F.when(t.rlike("[eE]"), t.try_cast("double").try_cast(target)).otherwise(digits)
+    return F.when(t.rlike(_NUMBER), value)
 
 
 def to_int(c) -> Column:

@@ -33,24 +33,32 @@ def literal_to_json(c) -> Column:
     return F.regexp_replace(no_none, _HEX_ESCAPE, "$1\\\\u00$2")
 
 
+def _whole_cell(c, schema: str) -> Column:
+    """The cell's value if the whole cell is one literal; null if anything stands around it.
+
+    The parser stops at the end of the first value, so the cell is parsed as the only item
+    of a list.
+    """
+    items = F.from_json(F.concat(F.lit("["), literal_to_json(c), F.lit("]")), f"array<{schema}>", _JSON_OPTIONS)
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def genre_names(c) -> Column:
     """Names of a list of ``{'id', 'name'}`` records, in order, spaces turned into ``_``.
 
-    Null, unreadable text, a record instead of a list, or a record without a usable
-    name gives an empty list, so the row is kept.
+    Records without a name are passed over. Null, unreadable text, or a record instead of a
+    list gives an empty list, so the row is kept.
     """
     text = F.trim(_col(c))
-    parsed = F.from_json(literal_to_json(text), "array<struct<name:string>>", _JSON_OPTIONS)
-    names = F.transform(parsed, lambda r: F.translate(r["name"], " ", "_"))
-    usable = text.startswith("[") & parsed.isNotNull() & ~F.exists(names, lambda n: n.isNull())
-    return F.when(usable, names).otherwise(F.array().cast("array<string>"))
+    names = F.transform(_whole_cell(text, "array<struct<name:string>>"), lambda r: F.translate(r["name"], " ", "_"))
+    usable = text.startswith("[") & names.isNotNull()
+    return F.when(usable, F.array_compact(names)).otherwise(F.array().cast("array<string>"))
 
 
 def collection_name(c) -> Column:
     """The ``name`` of a ``{'id', 'name', ...}`` record, escapes decoded; null on any failure."""
     text = F.trim(_col(c))
-    parsed = F.from_json(literal_to_json(text), "struct<name:string>", _JSON_OPTIONS)
-    return F.when(text.startswith("{"), parsed["name"])
+    return F.when(text.startswith("{"), _whole_cell(text, "struct<name:string>")["name"])
 
 
 def tagline_tokens(c) -> Column:

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cinespark.functions.casts import parse_date, to_float, to_int
+from cinespark.functions.casts import parse_date, to_float, to_int, to_long
 from cinespark.functions.literals import collection_name, genre_names, parse_string_list, tagline_tokens
 from cinespark.functions.text import terms
 from cinespark.operators import ranking, reports
@@ -24,6 +24,9 @@ def one_col(spark, values, expr, dtype="string"):
 def test_casts(spark):
     assert one_col(spark, ["7.7", "Released", " 8.0 ", "NaN", "Infinity", None], to_float) == [7.7, None, 8.0, None, None, None]
     assert one_col(spark, ["5415.0", "92.9", "1997-08-20", "NaN", "-3.7", "\t12\n"], to_int) == [5415, 92, None, None, -3, 12]
+    edges = ["92.9999999", "-0.99999999999999999999", ".5", "1.5e3", "\u00a07\u00a0", "99999999999", "1e99", "+"]
+    assert one_col(spark, edges, to_int) == [92, 0, 0, 1500, 7, None, None, None]
+    assert one_col(spark, ["9007199254740993.9", "99999999999"], to_long) == [9007199254740993, 99999999999]
     got = one_col(spark, ["1995-10-30", "1995", "1995-02-30", "/x.jpg", " 2001-02-03 ", "2001-02-03 junk"], parse_date)
     assert [d.isoformat() if d else None for d in got] == ["1995-10-30", "1995-01-01", None, None, "2001-02-03", None]
 
@@ -33,6 +36,9 @@ def test_python_literals(spark):
               "[{'id': 2, 'name': \"Kid's Film\"}, {'id': 3, 'name': 'Caf\\xe9 Noir'}]"]
     assert one_col(spark, genres, genre_names) == [
         ["Science_Fiction"], [], [], [], [], ["Kid's_Film", "Café_Noir"]]
+    odd = ["[{'id': 1, 'name': 'A'}] junk", "[{'id': 1, 'name': 'A'}], []", "[{'id': 1, 'name': None}, {'id': 2, 'name': 'B'}]"]
+    assert one_col(spark, odd, genre_names) == [[], [], ["B"]]
+    assert one_col(spark, ["{'id': 1, 'name': 'A'} junk", "{'name': 'A'}, {'name': 'B'}"], collection_name) == [None, None]
     colls = ["{'id': 1, 'name': \"Kid's Saga\", 'poster_path': None}", "{'id': 1, 'name': 'a: None, b', 'p': None}",
              "0.065736", "{'id': 1", None, "{'id': 5, 'name': 'Always\\xa0Again', 'backdrop_path': None}"]
     assert one_col(spark, colls, collection_name) == ["Kid's Saga", "a: None, b", None, None, None, "Always Again"]
