@@ -7,8 +7,11 @@ length are put together into steps of equal token counts.
 
 from __future__ import annotations
 
+import os
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -23,7 +26,7 @@ from cinespark.llm.batches import slices, utf8_texts
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 64 * 2048
 POOL_TOKENS = 2_000_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 END_OF_TEXT = 1
 ID_BYTES = 4
 
@@ -50,10 +53,12 @@ class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, word by word.
 
     It suits tokenizers that split at white space and drop it, where a text's ids are those
-    of its words, so that each distinct word is tokenized once.
+    of its words, so that each distinct word is tokenized once. A task has one core, so the
+    tokenizer starts no threads.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ids: dict[bytes, bytes] = {}
 
@@ -63,12 +68,19 @@ class WordEncoder:
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
         new = list(set().union(*split) - self.ids.keys())
-        for word in new:
-            encoding = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False)
-            self.ids[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in encoding.ids)
+        encodings = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        for word, encoding in zip(new, encodings, strict=True):
+            ids = encoding.ids
+            self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process; its words stay known from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 class Piece(NamedTuple):
     """Consecutive ids of one document."""
 
@@ -182,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     end = END_OF_TEXT.to_bytes(ID_BYTES, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = word_encoder(shared.value)
         packer = SequencePacker(TaskContext.get().partitionId())
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8_texts(batch.column(1))
