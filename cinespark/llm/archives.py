@@ -23,6 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinespark.llm.batches import map_batches
 from cinespark.llm.links import join_by_key
 
 ARCHIVE_BYTES = 64_000_000
@@ -133,7 +134,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out.close()
 
     records = pages.select("url_key", "page_id", "url", "payload", "payload_digest", "refers_to")
-    records.mapInArrow(run, CAPTURE).write.parquet(f"{folder}/captures")
+    map_batches(records, run, CAPTURE).write.parquet(f"{folder}/captures")
     return pages.sparkSession.read.parquet(f"{folder}/captures")
 
 
@@ -178,7 +179,7 @@ def write_index(captures: DataFrame, folder: str) -> DataFrame:
 
     ordered = captures.select("url_key", "page_id", "file", "position", "size")
     ordered = ordered.repartitionByRange("url_key", "page_id").sortWithinPartitions("url_key", "page_id")
-    ordered.mapInArrow(run, ddl).write.parquet(f"{folder}/index_files")
+    map_batches(ordered, run, ddl).write.parquet(f"{folder}/index_files")
     return captures.sparkSession.read.parquet(f"{folder}/index_files")
 
 
@@ -234,7 +235,7 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
             yield _batch([(*row, *found) for row in rows if (found := index.find(*row))], CAPTURE)
 
     wanted = wanted.select("url_key", "page_id").repartitionByRange("url_key", "page_id")
-    return wanted.sortWithinPartitions("url_key", "page_id").mapInArrow(run, CAPTURE)
+    return map_batches(wanted.sortWithinPartitions("url_key", "page_id"), run, CAPTURE)
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -252,4 +253,4 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
             yield _batch(records, RECORD)
 
     places = captures.select("file", "position", "size").repartitionByRange("file", "position")
-    return places.sortWithinPartitions("file", "position").mapInArrow(run, RECORD)
+    return map_batches(places.sortWithinPartitions("file", "position"), run, RECORD)

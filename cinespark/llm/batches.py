@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
+from pathlib import Path
+from tempfile import mkdtemp
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +18,27 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2_000_000
 
 
+@cache
+def _ship_package(application: str) -> None:
+    """Send this package to the executors of the running application, unless it came as an archive.
+
+    Spark serves the archive from the driver for as long as the application runs.
+    """
+    package = Path(__file__).parents[1]
+    if package.is_dir():
+        archive = Path(mkdtemp(), f"{package.name}.zip")
+        with ZipFile(archive, "w") as target:
+            for source in package.rglob("*.py"):
+                target.write(source, source.relative_to(package.parent))
+        SparkContext.getOrCreate().addPyFile(str(archive))
+
+
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` for functions of this package, which need not be installed on executors."""
+    _ship_package(df.sparkSession.sparkContext.applicationId)
+    return df.mapInArrow(run, schema)
+
+
 def utf8_texts(column: pa.Array) -> list[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes; a null is empty."""
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
@@ -45,7 +71,7 @@ def with_text_columns(
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     source = df.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("_text"))
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 ARROW_TYPES = {

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import mix, slices, utf8_texts, word_hashes
+from cinespark.llm.batches import map_batches, mix, slices, utf8_texts, word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 32
@@ -202,4 +202,4 @@ def _find_part(docs: DataFrame, items: DataFrame) -> DataFrame:
             columns = list(zip(*leaks, strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types, strict=True)], names=names)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, LEAKS)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, LEAKS)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import slices, utf8_texts, word_hashes
+from cinespark.llm.batches import map_batches, slices, utf8_texts, word_hashes
 
 BACKOFF = 0.4
 VOCABULARY_SHARE = 100_000
@@ -60,7 +60,7 @@ def _counted(docs: DataFrame, keys_of) -> DataFrame:
                 keys, counts = _grouped(keys_of(*word_hashes(texts[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
-    counts = docs.select("text").mapInArrow(run, "key bigint, n bigint")
+    counts = map_batches(docs.select("text"), run, "key bigint, n bigint")
     return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
@@ -113,7 +113,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
                 yield _explode(ids[a:b], texts[a:b], words.value, common.value, known.value)
 
     ddl = "pair bigint, doc_id bigint, n bigint, seen bigint, sum double"
-    exploded = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, ddl)
+    exploded = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, ddl)
     totals = exploded.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("total"))
     logs = docs.sparkSession.createDataFrame(
         pa.table({"word": np.arange(len(vocabulary.counts)), "log": np.log(np.maximum(vocabulary.counts, 1))})

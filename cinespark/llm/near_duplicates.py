@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import mix, shingle_sets, slices, with_text_columns
+from cinespark.llm.batches import map_batches, mix, shingle_sets, slices, with_text_columns
 from cinespark.llm.links import components, join_by_key
 from cinespark.session import cut_lineage
 
@@ -90,7 +90,7 @@ def _sorted_keys(classes: DataFrame) -> DataFrame:
                 column = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(keys)])
                 yield pa.RecordBatch.from_arrays([column, batch.column(0)], names=["key", "id"])
 
-    keys = classes.select("id", "signature").mapInArrow(run, "key binary, id bigint")
+    keys = map_batches(classes.select("id", "signature"), run, "key binary, id bigint")
     return keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
 
 
@@ -131,7 +131,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
             columns = [np.minimum(a, b), np.maximum(a, b), agree.astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "weight"])
 
-    pairs = _sorted_keys(classes).mapInArrow(run, "a bigint, b bigint, weight bigint")
+    pairs = map_batches(_sorted_keys(classes), run, "a bigint, b bigint, weight bigint")
     return pairs.where("a < b").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
 
 
@@ -151,7 +151,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"), F.col("n").alias("n_b"))
     sized = pairs.select("a", "b").join(left, "a").join(right, "b")
     sized = sized.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    return sized.select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint")
+    return map_batches(sized.select("a", "b", "of_a", "of_b"), run, "a bigint, b bigint")
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:

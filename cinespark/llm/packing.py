@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinespark.llm.batches import slices, utf8_texts
+from cinespark.llm.batches import map_batches, slices, utf8_texts
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 64 * 2048
@@ -207,4 +207,4 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         packer.pack(last=True)
         yield packer.drain()
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, PIECES_DDL)
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, PIECES_DDL)
