@@ -1,17 +1,13 @@
 """A keyed table kept by streaming jobs as a log of per-micro-batch changes (merge on read).
 
 Each micro-batch writes only its own rows, reduced to one row per key, into the folder
-``batch=<id>``; replaying a micro-batch after a failure replaces that folder with the
-same rows, so every batch is applied exactly once. Writing costs the size of the batch,
-not of the table. Readers reduce all batches per key:
+``log/batch=<id>``; replaying a micro-batch after a failure replaces that folder with the
+same rows, so every batch is applied exactly once. Readers merge all batches per key, with a
+merge that doesn't depend on their order, such as a sum or the latest rating.
 
-* running aggregates (a streaming aggregation in update mode emits a key's full new
-  value) keep the row of the highest batch id;
-* the current-ratings table keeps the latest rating by its own ordering, which is
-  idempotent and independent of batch order.
-
-The reduction is a grouped partial aggregate per key. A compacted snapshot can be
-written with :func:`write_snapshot` and used as the seed of a new log.
+Once many batches have been logged, ``compact`` writes the merged table as a snapshot, and
+readers start from there. A snapshot counts from the moment that its mark is written, so a
+half-written one is never read.
 """
 
 from __future__ import annotations
@@ -23,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEED_BATCH = -1
+BATCHES_PER_SNAPSHOT = 50
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -35,38 +32,50 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write (or rewrite) one micro-batch's rows as ``<path>/batch=<batch_id>``."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Write (or rewrite) one micro-batch's rows."""
+    df.write.mode("overwrite").parquet(f"{path}/log/batch={batch_id}")
 
 
 def seed(df: DataFrame, path: str) -> None:
-    """Write the table's starting rows once, as the batch before the first micro-batch."""
-    if not table_exists(df.sparkSession, f"{path}/batch={SEED_BATCH}"):
+    """Write the table's starting rows, as the batch before the first micro-batch.
+
+    They are written again until a first micro-batch follows them: a job that stopped
+    before may have left only a part of them.
+    """
+    if not table_exists(df.sparkSession, f"{path}/log/batch=0"):
         write_batch(df, path, SEED_BATCH)
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """All logged rows with their ``batch`` id."""
-    return spark.read.parquet(path)
+def mark(spark: SparkSession, path: str, through: int) -> None:
+    """Declare the rows written as ``<path>/rows/through=<through>`` complete."""
+    spark.range(1).select(F.lit(through).alias("marked")).write.mode("overwrite").parquet(f"{path}/marks/{through}")
 
 
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key: the row of the highest batch id (the key's newest full value)."""
-    values = [c for c in rows.columns if c not in keys and c != "batch"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def marked(spark: SparkSession, path: str) -> list[int]:
+    """The batches up to which complete rows have been written below ``path``."""
+    marks = f"{path}/marks/*"
+    return sorted(row[0] for row in spark.read.parquet(marks).collect()) if table_exists(spark, marks) else []
 
 
-def read_replaced(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The table where each micro-batch replaced the rows of the keys it carries."""
-    return latest_per_key(read_log(spark, path), keys)
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the last snapshot and of all batches after it, with their ``batch``."""
+    log = spark.read.option("basePath", f"{path}/log").parquet(f"{path}/log")
+    done = marked(spark, f"{path}/snapshots")
+    if not done:
+        return log
+    snapshot = spark.read.parquet(f"{path}/snapshots/rows/through={done[-1]}").withColumn("batch", F.lit(done[-1]))
+    return log.where(F.col("batch") > done[-1]).unionByName(snapshot)
 
 
 def read_merged(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The table under an idempotent, order-free ``merge`` of all logged rows."""
+    """The table: all logged rows under an order-free ``merge``."""
     return merge(read_log(spark, path).drop("batch"))
 
 
-def write_snapshot(current: DataFrame, path: str) -> None:
-    """Write a compacted table (e.g. the result of a read) to ``path``, replacing it."""
-    current.write.mode("overwrite").parquet(path)
+def compact(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], every: int = BATCHES_PER_SNAPSHOT) -> None:
+    """Write a snapshot if at least ``every`` batches have been logged since the last one."""
+    first, last = read_log(spark, path).agg(F.min("batch"), F.max("batch")).first()
+    if last is not None and last - first >= every:
+        snapshots = f"{path}/snapshots"
+        read_merged(spark, path, merge).write.mode("overwrite").parquet(f"{snapshots}/rows/through={last}")
+        mark(spark, snapshots, last)

@@ -14,19 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cinespark.operators.cleaning import clean_movies, rejected_movies
 from cinespark.sources.files import _CSV_READ
 from cinespark.sources.tables import MOVIES_RAW_SCHEMA
+from cinespark.streaming.feeds import run_batches, table_stream
 
 
-def catalog_file_stream(spark: SparkSession, source: str, fmt: str = "parquet", file_glob: str | None = None,
+def catalog_file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving catalog files in ``source`` (Parquet or header CSV) with the declared text schema."""
-    reader = spark.readStream.schema(MOVIES_RAW_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        return reader.options(**_CSV_READ).csv(source)
-    return reader.parquet(source)
+    """Arriving catalog files at ``path`` (Parquet or header CSV) with the declared text schema."""
+    options = _CSV_READ if fmt == "csv" else {}
+    return table_stream(spark, path, MOVIES_RAW_SCHEMA, fmt, max_files_per_trigger, **options)
 
 
 def clean_stream(raw: DataFrame, clean_out: str, rejected_out: str, checkpoint: str) -> None:
@@ -37,13 +32,7 @@ def clean_stream(raw: DataFrame, clean_out: str, rejected_out: str, checkpoint:
         rejected_movies(batch).write.mode("overwrite").parquet(f"{rejected_out}/batch={batch_id}")
         batch.unpersist()
 
-    query = (
-        raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_batches(raw, write, checkpoint)
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

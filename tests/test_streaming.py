@@ -6,11 +6,13 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cinespark.operators import ratings as rt
 from cinespark.operators.cleaning import clean_movies, rejected_movies
 from cinespark.plans import streams
 from cinespark.sources import tables
+from cinespark.streaming.keyed_table import SEED_BATCH, compact, marked, read_merged, write_batch
 from cinespark.streaming.ratings import kept_events
 from tests.compare import rows_of
 
@@ -30,15 +32,16 @@ def split_into(folder_in: str, name: str, folder_out: str, parts: int) -> list[s
 
 def arrive_in_two_runs(tmp, data, name, job, **kw):
     """Run ``job`` over the first half of the files, stop, deliver the rest, run again."""
-    staging, feed = f"{tmp}/staging", f"{tmp}/feed"
+    staging, folder = f"{tmp}/staging", f"{tmp}/feed"
+    feed = tables.table_path(folder, name)
     paths = split_into(data, name, staging, 6)
     os.makedirs(feed)
     for p in paths[:3]:
         os.link(p, f"{feed}/{os.path.basename(p)}")
-    job(feed, **kw)
+    job(folder, **kw)
     for p in paths[3:]:
         os.link(p, f"{feed}/{os.path.basename(p)}")
-    return job(feed, **kw)
+    return job(folder, **kw)
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -54,15 +57,14 @@ def batch_kept_events(spark, data):
 def test_ingest_restart_equals_batch(spark, data, scratch):
     base = f"{scratch}/out"
     got = arrive_in_two_runs(scratch, data, "rating_updates",
-                             lambda feed: streams.rating_stream_ingest(spark, feed, base, file_glob="*.parquet"))
+                             lambda feed: streams.rating_stream_ingest(spark, feed, base))
     assert rows_of(got.collect()) == rows_of(batch_kept_events(spark, data).collect())
 
 
 def test_movie_stats_restart_equals_batch(spark, data, scratch):
     base = f"{scratch}/out"
     got = arrive_in_two_runs(scratch, data, "rating_updates",
-                             lambda feed: streams.rating_stream_movie_stats(spark, feed, base, file_glob="*.parquet"))
-    from pyspark.sql import functions as F
+                             lambda feed: streams.rating_stream_movie_stats(spark, feed, base))
     expected = batch_kept_events(spark, data).groupBy("movieId").agg(
         F.count(F.lit(1)).alias("events"), F.avg("rating").alias("mean_rating"))
     assert rows_of(got.collect()) == rows_of(expected.collect())
@@ -72,30 +74,39 @@ def test_upsert_restart_equals_batch(spark, data, scratch):
     base = f"{scratch}/out"
     got = arrive_in_two_runs(
         scratch, data, "rating_updates",
-        lambda feed: streams.rating_stream_upsert(spark, feed, base, file_glob="*.parquet", ratings_folder=data))
+        lambda feed: streams.rating_stream_upsert(spark, feed, base, ratings_folder=data))
     expected = rt.ratings_upsert(tables.ratings_raw(spark, data), tables.rating_updates(spark, data))
     assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
 
 
-def test_daily_counts_restart_equals_batch(spark, data, scratch):
-    from pyspark.sql import functions as F
+@pytest.fixture(params=["UTC", "America/New_York"])
+def time_zone(spark, request):
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_daily_counts_restart_equals_batch(spark, data, scratch, time_zone):
 
     base = f"{scratch}/out"
     got = arrive_in_two_runs(scratch, data, "rating_updates",
-                             lambda feed: streams.rating_stream_daily_counts(spark, feed, base, file_glob="*.parquet"))
-    kept = batch_kept_events(spark, data).withColumn("day_start", F.date_trunc("day", "rated_at"))
-    on_time = kept.where(F.col("received_at") <= F.col("day_start") + F.expr("INTERVAL 3 DAYS"))
+                             lambda feed: streams.rating_stream_daily_counts(spark, feed, base))
+    kept = batch_kept_events(spark, data).withColumn("day_start", F.timestamp_seconds(F.floor(F.unix_seconds("rated_at") / 86400) * 86400))
+    on_time = kept.where(F.col("received_at") <= F.timestamp_seconds(F.unix_seconds("day_start") + 3 * 86400))
     expected = on_time.groupBy("movieId", "day_start").agg(
         F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
     assert rows_of(got.collect()) == rows_of(expected.collect())
     late = spark.read.parquet(f"{base}/late")
     assert late.count() == kept.count() - on_time.count()
+    closed = spark.read.parquet(f"{base}/daily/closed/rows")
+    assert closed.count() == closed.select("movieId", "day_start").distinct().count() > 0
+    assert closed.groupBy("day_start").agg(F.count_distinct("through").alias("n")).where("n > 1").count() == 0
 
 
 def test_catalog_file_stream_equals_batch(spark, data, scratch):
     base = f"{scratch}/out"
     got = arrive_in_two_runs(scratch, data, "movies_raw",
-                             lambda feed: streams.movie_files_stream_clean(spark, feed, base, file_glob="*.parquet"))
+                             lambda feed: streams.movie_files_stream_clean(spark, feed, base))
     raw = tables.movies_raw(spark, data)
     assert rows_of(got.collect()) == rows_of(clean_movies(raw).collect())
     rejected = spark.read.parquet(f"{base}/rejected").drop("batch")
@@ -111,13 +122,37 @@ def test_replays_are_dropped(spark):
     assert [r.event_id for r in kept_events(df).collect()] == [1]
 
 
-def test_bounded_replay_window_on_an_arrival_ordered_feed(spark, data_root, scratch):
-    from cinespark.streaming import ratings as rs
+@pytest.mark.parametrize("job", [
+    streams.rating_stream_ingest, streams.rating_stream_movie_stats, streams.rating_stream_daily_counts,
+    streams.rating_stream_upsert, streams.movie_files_stream_clean,
+])
+def test_a_folder_of_part_files_equals_one_file_and_none_is_an_error(spark, data_root, scratch, job):
+    source, folder = f"{data_root}/sf0.001", f"{scratch}/tables"
+    for name in ("rating_updates", "ratings_raw", "movies_raw"):
+        split_into(source, name, tables.table_path(folder, name), 3)
+    assert rows_of(job(spark, folder).collect()) == rows_of(job(spark, source).collect())
+    for name in ("rating_updates", "movies_raw"):
+        os.makedirs(tables.table_path(f"{scratch}/empty", name))
+    split_into(source, "ratings_raw", tables.table_path(f"{scratch}/empty", "ratings_raw"), 1)
+    with pytest.raises(FileNotFoundError):
+        job(spark, f"{scratch}/empty")
+
+
+def test_a_half_written_seed_is_replaced(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    current = rt.dump_as_current(rt.latest_ratings(tables.ratings_raw(spark, folder)))
+    write_batch(current.limit(5), f"{scratch}/current", SEED_BATCH)
+    got = streams.rating_stream_upsert(spark, folder, scratch)
+    expected = rt.ratings_upsert(tables.ratings_raw(spark, folder), tables.rating_updates(spark, folder))
+    assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
+
+
+def test_snapshots_replace_the_log(spark, scratch):
+    def added(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    folder = f"{data_root}/sf0.01"
-    feed = f"{scratch}/feed"
-    split_into(folder, "rating_updates", feed, 4)
-    rs.ingest(rs.event_stream(spark, feed, "*.parquet", max_files_per_trigger=1), f"{scratch}/events",
-              f"{scratch}/ckpt", replay_window="1 day")
-    got = spark.read.parquet(f"{scratch}/events")
-    assert rows_of(got.collect()) == rows_of(batch_kept_events(spark, folder).collect())
+    for batch in range(4):
+        write_batch(spark.createDataFrame([(1, 1), (batch, 10)], "k int, n bigint"), scratch, batch)
+        compact(spark, scratch, added, every=2)
+    assert marked(spark, f"{scratch}/snapshots") == [2]
+    assert {r.k: r.n for r in read_merged(spark, scratch, added).collect()} == {0: 10, 1: 14, 2: 10, 3: 10}
