@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinespark.llm.batches import map_batches, mix, shingle_sets, slices, with_text_columns
-from cinespark.llm.links import components, join_by_key
+from cinespark.llm.links import components
+from cinespark.operators.joins import join_by_key
 from cinespark.session import cut_lineage
 
 SHINGLE_WORDS = 5

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinespark.llm import archives, decontamination, fingerprints, language_model, near_duplicates, secrets
-from cinespark.llm.links import components, join_by_key
+from cinespark.llm.links import components
+from cinespark.operators.joins import join_by_key
 
 
 @pytest.fixture(scope="module")
