@@ -70,3 +70,14 @@ def tagline_tokens(c) -> Column:
 def parse_string_list(c) -> Column:
     """A list of strings stored as JSON or Python-literal text, as an array."""
     return F.from_json(literal_to_json(_col(c)), "array<string>", _JSON_OPTIONS)
+
+
+def string_list_text(c) -> Column:
+    """An array of strings as Python-literal text such as ``['Drama', 'War']``; null stays null."""
+    def quoted(item):
+        # The JSON form of a one-item array, without its brackets and quotes, is the escaped item.
+        inner = F.to_json(F.array(item))
+        inner = F.substring(inner, F.lit(3), F.length(inner) - 4)
+        return F.concat(F.lit("'"), F.replace(inner, F.lit("'"), F.lit("\\'")), F.lit("'"))
+
+    return F.concat(F.lit("["), F.array_join(F.transform(_col(c), quoted), ", "), F.lit("]"))

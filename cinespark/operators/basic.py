@@ -40,9 +40,12 @@ def exact_quantile(df: DataFrame, col: str, q: float = 0.9) -> Column:
     return df.agg(F.percentile(F.col(col), F.lit(q)).cast("double").alias("q")).select("q").scalar()
 
 
-def quantile_filter(df: DataFrame, col: str, q: float = 0.9) -> DataFrame:
-    """Rows whose ``col`` is at or above the column's own exact ``q`` quantile."""
-    return df.where(F.col(col) >= exact_quantile(df, col, q))
+def quantile_filter(df: DataFrame, col: str, q: float = 0.9, quantile: Column | None = None) -> DataFrame:
+    """Rows whose ``col`` is at or above the column's own exact ``q`` quantile.
+
+    ``quantile`` is that value where it is known already.
+    """
+    return df.where(F.col(col) >= (exact_quantile(df, col, q) if quantile is None else quantile))
 
 
 def sort_order(col: str, tiebreak: list[str], descending: bool = True) -> list[Column]:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 1000
 
 
-def join_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], total: int, how: str = "inner") -> DataFrame:
+def join_by_key(rows: DataFrame, per_key: DataFrame, keys: list[str], total: int | Column, how: str = "inner") -> DataFrame:
     """Join ``rows`` with a table of one row per key whose ``rows_of_key`` counts the key's rows.
 
     A key with more than one in HOT_SHARE of ``total`` rows is hot. There are at most

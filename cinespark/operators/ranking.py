@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinespark.functions.scoring import weighted_rating
-from cinespark.operators.basic import exact_quantile, global_mean, quantile_filter, sort_by, top_k
+from cinespark.operators.basic import quantile_filter, sort_by, top_k
+from cinespark.operators.joins import join_by_key
 
 QUANTILE = 0.9
 # Relative rank accuracy of the approximate quantile is 1 / APPROX_ACCURACY.
@@ -41,16 +42,21 @@ def _order(score: str = "score", key: str = "id", extra: tuple = ("title",)):
     return [F.col(score).desc_nulls_last(), F.col(key).asc()] + [F.col(c).asc_nulls_first() for c in extra]
 
 
-def rank_movies(movies: DataFrame, q: float = QUANTILE) -> DataFrame:
-    """Movies with vote_count >= m scored by the vote-weighted rating, best first.
+def scored_movies(movies: DataFrame, q: float = QUANTILE) -> DataFrame:
+    """Movies with vote_count >= m and their vote-weighted score, in no order.
 
-    C and m come from all rows before filtering; repeated rows are scored separately.
+    C and m come from all rows before filtering; repeated rows are scored separately. Both
+    are read from one row of statistics, so the catalog is scanned once for them.
     """
-    m = exact_quantile(movies, "vote_count", q)
-    c = global_mean(movies, "vote_average")
-    scored = quantile_filter(movies, "vote_count", q).select(
+    both = vote_thresholds(movies, q).select(F.struct("vote_count_q90", "mean_vote_average").alias("both")).scalar()
+    m, c = both["vote_count_q90"], both["mean_vote_average"]
+    return quantile_filter(movies, "vote_count", q, m).select(
         "id", "title", weighted_rating("vote_count", "vote_average", m, c).alias("score"))
-    return sort_by(scored, "score", ["id", "title"])
+
+
+def rank_movies(movies: DataFrame, q: float = QUANTILE) -> DataFrame:
+    """:func:`scored_movies`, best first."""
+    return sort_by(scored_movies(movies, q), "score", ["id", "title"])
 
 
 def top_ranked_movies(movies: DataFrame, k: int = 5, q: float = QUANTILE) -> DataFrame:
@@ -63,16 +69,17 @@ def rank_movies_per_genre(links: DataFrame, k: int = 10, q: float = QUANTILE) ->
 
     ``links`` has one row per (movie row, genre): genre, id, title, vote_average,
     vote_count. The per-genre statistics are a grouped aggregate with partial
-    aggregation, and the ``row_number() <= k`` filter lets Spark keep only ``k`` rows per
-    genre in each task before the shuffle, so a genre holding a large share of the
-    catalog does not land whole in one task.
+    aggregation; those of frequent genres are sent to every task, so their links stay where
+    they are. The ``row_number() <= k`` filter lets Spark keep only ``k`` rows per genre in
+    each task before the shuffle, so no genre lands whole in one task.
     """
     stats = links.groupBy("genre").agg(
         F.avg("vote_average").cast("double").alias("c_g"),
         F.percentile(F.col("vote_count"), F.lit(q)).cast("double").alias("m_g"),
+        F.count(F.lit(1)).alias("rows_of_key"),
     )
     scored = (
-        links.join(stats, "genre")
+        join_by_key(links, stats, ["genre"], links.agg(F.count(F.lit(1)).alias("n")).scalar())
         .where(F.col("vote_count") >= F.col("m_g"))
         .select("genre", "id", "title", weighted_rating("vote_count", "vote_average", "m_g", "c_g").alias("score"))
     )

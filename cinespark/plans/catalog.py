@@ -63,8 +63,8 @@ def approx_vote_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_movies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The vote-weighted ranking, written as a table (best first)."""
-    ranked = write_table(ranking.rank_movies(movies(spark, folder)), spark, "movies_ranking", out)
+    """The vote-weighted ranking, written as a table and returned best first."""
+    ranked = write_table(ranking.scored_movies(movies(spark, folder)), spark, "movies_ranking", out)
     return sort_by(ranked, "score", ["id", "title"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinespark.operators import cleaning, ranking
 from cinespark.operators import ratings as rt
 from cinespark.operators import recommend as rec
-from cinespark.plans.common import output_path, triples, write_table
+from cinespark.plans.common import movies, output_path, triples, write_table
 from cinespark.sources import tables
 from cinespark.sources.files import stage_dataset
 
@@ -98,3 +98,8 @@ def recommend_top10(spark: SparkSession, folder: str, out: str | None = None) ->
     tr = triples(spark, folder)
     model = rec.fit_rating_model(tr)
     return write_table(rec.recommend_top_k(model, tr, 10), spark, "recommendations", out)
+
+
+def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's mean current rating per genre, to describe their taste."""
+    return rt.user_genre_profile(rt.latest_ratings(tables.ratings_raw(spark, folder)), movies(spark, folder))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinespark.functions.literals import parse_string_list, string_list_text
+
 # CSV dialect: header line, '"' quotes, a quote inside a field doubled, fields may
 # span lines, values written exactly (no trimming), UTF-8.
 _CSV_WRITE = {
@@ -87,12 +89,20 @@ def lists_as_json(df: DataFrame) -> DataFrame:
     ])
 
 
+def lists_as_literals(df: DataFrame) -> DataFrame:
+    """Columns with arrays of strings turned into text such as ``['Drama', 'War']``, for a CSV boundary."""
+    return df.select(*[
+        string_list_text(f.name).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
+
+
 def decode_lists(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Inverse of :func:`lists_as_json`: text columns cast back to ``schema``'s types."""
+    """Text columns cast back to ``schema``'s types; lists of strings may be JSON or Python-literal text."""
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, T.ArrayType):
-            cols.append(F.from_json(F.col(f.name), f.dataType).alias(f.name))
+            cols.append(parse_string_list(f.name).alias(f.name))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
     return df.select(*cols)

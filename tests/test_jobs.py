@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cinespark.operators import catalog as cat
 from cinespark.operators import ranking, reports
+from cinespark.operators import ratings as ratings_operators
 from cinespark.operators import similarity as sim
 from cinespark.operators.cleaning import clean_movies
 from cinespark.plans import catalog, refresh
@@ -129,3 +131,33 @@ def test_movie_rating_summary_matches_its_parts(spark, data_root):
     assert (merged.ratings == merged.ratings_s.fillna(0)).all()
     rated = merged[merged.ratings > 0]
     assert ((rated.mean_rating - rated.mean_rating_s).abs() < 1e-12).all()
+
+
+def test_refresh_from_csv_files(spark, data_root, scratch):
+    """Exports written by Python's csv module, one of them in two files, with awkward made-up titles."""
+    raw = tables.movies_raw(spark, f"{data_root}/sf0.001").toPandas()
+    raw.loc[:2, "title"] = ['The "quoted", title', "two\nlines \\ slash", "naïve 😀"]
+    raw.loc[:2, "tagline"] = ["Don't  say \"None\".", "a\\x41 b", None]
+    ratings = tables.ratings_raw(spark, f"{data_root}/sf0.001").toPandas()
+    movies_csv, ratings_csv = f"{scratch}/movies", f"{scratch}/ratings.csv"
+    os.makedirs(movies_csv)
+    for name, part in (("a.csv", raw[:40]), ("b.csv", raw[40:])):
+        part.to_csv(f"{movies_csv}/{name}", index=False)
+    ratings.to_csv(ratings_csv, index=False)
+    for _ in range(2):
+        rows = refresh.refresh_from_csv(spark, movies_csv, ratings_csv, scratch).collect()
+    clean = clean_movies(spark.createDataFrame(raw.where(raw.notna() & (raw != ""), None), tables.MOVIES_RAW_SCHEMA))
+    ranked = [("movies_ranking", r.id, r.title, r.score, None, None) for r in ranking.rank_movies(clean).collect()]
+    similar = [("movies_processing2", r.id, r.title, None, r.similar_movie_id, r.similar_movie_name)
+               for r in sim.similar_movies(sim.documents(clean)).collect()]
+    assert Counter(map(tuple, rows)) == Counter(ranked + similar)
+    assert spark.read.parquet(f"{scratch}/staged_movies").columns == list(raw.columns)
+    assert spark.read.parquet(f"{scratch}/clean_ratings").count() == len(ratings)
+
+
+def test_user_genre_profile_example(spark):
+    latest = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (1, 12, 5.0), (2, 13, 1.0)], "userId bigint, movieId bigint, rating double")
+    listed = spark.createDataFrame([(10, ["Drama", "War"]), (10, ["Drama", "Drama"]), (11, ["Drama"]), (13, [])],
+                                   "id bigint, genres array<string>")
+    rows = ratings_operators.user_genre_profile(latest, listed).collect()
+    assert sorted(map(tuple, rows)) == [(1, "Drama", 2, 3.0), (1, "War", 1, 4.0)]
