@@ -156,7 +156,8 @@ def test_refresh_from_csv_files(spark, data_root, scratch):
 
 
 def test_user_genre_profile_example(spark):
-    latest = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (1, 12, 5.0), (2, 13, 1.0)], "userId bigint, movieId bigint, rating double")
+    latest = spark.createDataFrame([(1, 10, 4.0), (1, 11, 2.0), (1, 12, 5.0), (2, 13, 1.0)],
+                                   "userId bigint, movieId bigint, rating double")
     listed = spark.createDataFrame([(10, ["Drama", "War"]), (10, ["Drama", "Drama"]), (11, ["Drama"]), (13, [])],
                                    "id bigint, genres array<string>")
     rows = ratings_operators.user_genre_profile(latest, listed).collect()
