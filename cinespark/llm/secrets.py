@@ -112,7 +112,9 @@ def example_findings(spark: SparkSession, per_kind: int = EXAMPLES_PER_KIND) ->
     ]
     found = F.array(
         *[
-            F.struct(value.alias("value"), F.lit(before).alias("before"), F.lit(after).alias("after"), F.lit(label).alias("label"))
+            F.struct(
+                value.alias("value"), F.lit(before).alias("before"), F.lit(after).alias("after"), F.lit(label).alias("label")
+            )
             for label, before, value, after in kinds
         ]
     )

@@ -67,7 +67,8 @@ def test_near_duplicates_of_nothing(documents_of):
 
 
 def test_components_of_a_path_a_star_and_a_ring(spark):
-    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 180)] + [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
+    links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 180)]
+    links += [(200 + i, 200 + (i + 1) % 9) for i in range(9)]
     random.Random(1).shuffle(links)
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert found == {i: 0 if i < 100 else 100 if i < 200 else 200 for link in links for i in link}
@@ -195,7 +196,14 @@ def test_secrets_are_told_from_lookalikes(spark, documents_of):
 
 def test_archives_round_trip(spark, scratch):
     same = "<p>repeated</p>" * 100
-    rows = [(1, "http://www.b.example.com/x?q=1", same), (2, "https://a.example.com/", same), (3, None, None), (4, "HTTP://A.example.com", "é"), (5, "nonsense", same), (6, "http://a.example.com/", "")]
+    rows = [
+        (1, "http://www.b.example.com/x?q=1", same),
+        (2, "https://a.example.com/", same),
+        (3, None, None),
+        (4, "HTTP://A.example.com", "é"),
+        (5, "nonsense", same),
+        (6, "http://a.example.com/", ""),
+    ]
     pages = archives.with_revisits(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
     captures = archives.write_archives(pages, scratch)
     archives.write_index(captures, scratch)
