@@ -10,12 +10,16 @@ from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2_000_000
+HASHED_BYTES = 500_000
+
+#: What the tasks of one stage share in a Python process, and that stage's number.
+_shared: dict = {}
 
 
 @cache
@@ -34,9 +38,29 @@ def _ship_package(application: str) -> None:
 
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """``df.mapInArrow(run, schema)`` for functions of this package, which need not be installed on executors."""
+    """``df.mapInArrow(run, schema)`` for functions of this package, which need not be installed on executors.
+
+    Python processes outlive their tasks, so each stage begins by letting go of what an
+    earlier one shared.
+    """
     _ship_package(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(run, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_in_stage("", lambda: None)
+        yield from run(batches)
+
+    return df.mapInArrow(task, schema)
+
+
+def shared_in_stage(name: str, make: Callable):
+    """The value ``make()`` that tasks of the running stage share in this Python process."""
+    stage = TaskContext.get().stageId()
+    if _shared.get("stage") != stage:
+        _shared.clear()
+        _shared["stage"] = stage
+    if name not in _shared:
+        _shared[name] = make()
+    return _shared[name]
 
 
 def utf8_texts(column: pa.Array) -> list[bytes]:

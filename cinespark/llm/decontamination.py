@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import map_batches, mix, slices, utf8_texts, word_hashes
+from cinespark.llm.batches import HASHED_BYTES, map_batches, mix, slices, utf8_texts, word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 32
@@ -195,7 +195,7 @@ def _find_part(docs: DataFrame, items: DataFrame) -> DataFrame:
         index = ItemIndex(shared.value)
         for batch in batches:
             ids, texts, leaks = batch.column(0).to_pylist(), utf8_texts(batch.column(1)), []
-            for a, b in slices(texts):
+            for a, b in slices(texts, HASHED_BYTES):
                 words, counts = plain_words([text.decode("utf-8", "replace") for text in texts[a:b]])
                 for doc_id, own in zip(ids[a:b], np.split(words, np.cumsum(counts)[:-1]), strict=True):
                     leaks += [(doc_id, index.ids[item], *found) for item, found in index.leaks(own).items()]

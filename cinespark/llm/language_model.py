@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import map_batches, slices, utf8_texts, word_hashes
+from cinespark.llm.batches import HASHED_BYTES, map_batches, slices, utf8_texts, word_hashes
 
 BACKOFF = 0.4
 VOCABULARY_SHARE = 100_000
@@ -56,7 +56,7 @@ def _counted(docs: DataFrame, keys_of) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8_texts(batch.column(0))
-            for a, b in slices(texts, 8_000_000):
+            for a, b in slices(texts):
                 keys, counts = _grouped(keys_of(*word_hashes(texts[a:b])))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
 
@@ -109,7 +109,7 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), utf8_texts(batch.column(1))
-            for a, b in slices(texts):
+            for a, b in slices(texts, HASHED_BYTES):
                 yield _explode(ids[a:b], texts[a:b], words.value, common.value, known.value)
 
     ddl = "pair bigint, doc_id bigint, n bigint, seen bigint, sum double"

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import map_batches, mix, shingle_sets, slices, with_text_columns
+from cinespark.llm.batches import HASHED_BYTES, map_batches, mix, shingle_sets, slices, with_text_columns
 from cinespark.llm.links import components
 from cinespark.operators.joins import join_by_key
 from cinespark.session import cut_lineage
@@ -56,7 +56,7 @@ def _with_signatures(docs: DataFrame, words: int) -> DataFrame:
     def start():
         def compute(texts: list[bytes]) -> list:
             columns: list[list] = [[], [], [], []]
-            for a, b in slices(texts):
+            for a, b in slices(texts, HASHED_BYTES):
                 values, counts = shingle_sets(texts[a:b], words)
                 full = counts > 0
                 sums = np.zeros((2, b - a), dtype=np.uint64)
@@ -161,7 +161,7 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     def start():
         def compute(texts: list[bytes]) -> list:
             found, sizes = [], []
-            for a, b in slices(texts):
+            for a, b in slices(texts, HASHED_BYTES):
                 values, counts = shingle_sets(texts[a:b], words)
                 ends = np.cumsum(counts)
                 found += [values[end - n : end].tobytes() for end, n in zip(ends, counts, strict=True)]

@@ -11,7 +11,6 @@ import os
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cinespark.llm.batches import map_batches, slices, utf8_texts
+from cinespark.llm.batches import map_batches, shared_in_stage, slices, utf8_texts
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 64 * 2048
@@ -75,12 +74,6 @@ class WordEncoder:
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python process; its words stay known from one task to the next."""
-    return WordEncoder(tokenizer_json)
-
-
 class Piece(NamedTuple):
     """Consecutive ids of one document."""
 
@@ -194,7 +187,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     end = END_OF_TEXT.to_bytes(ID_BYTES, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(shared.value)
+        encoder = shared_in_stage("words", lambda: WordEncoder(shared.value))
         packer = SequencePacker(TaskContext.get().partitionId())
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8_texts(batch.column(1))
