@@ -1,53 +1,79 @@
 """Stupid-backoff language-model scores of documents, from the word pairs of the whole corpus.
 
-Word pairs are numbers made of their two words' numbers. Their counts are a table partitioned
-by pair, which is joined to the pairs of each document and summed per document. Pairs of very
-common words, whose rows would pile up in a few partitions, are counted first and sent to
-every task instead.
+Every word and every pair keeps its own count. Pairs are dealt into groups by their rare word,
+where all occurrences of the word and of the pair meet, so that both are counted there; a pair
+of two rare words goes to both words' groups. Frequent words are few: their counts, and those of
+the pairs of the commonest, are sent to every task instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinespark.llm.batches import HASHED_BYTES, map_batches, slices, utf8_texts, word_hashes
+from cinespark.llm.batches import HASHED_BYTES, map_batches, mix, slices, utf8_texts, word_hashes
 
 BACKOFF = 0.4
 VOCABULARY_SHARE = 100_000
 COMMON_SHARE = 1000
 WORD_BITS = 17
+GROUP_WORDS = 1_000_000
+
+#: In place of the word before a text's first or after its last one.
+EDGE = 0
+#: What a group counts: words as second ones of pairs, as first ones, or nothing (rows of documents).
+SECOND, FIRST, DOCUMENTS = range(3)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Words by hash, commonest first, with counts; word 0 stands for all rarer ones.
+    """The frequent words by hash, numbered from 1, commonest first, with their counts.
 
-    A word of its own makes up at least one in VOCABULARY_SHARE of all words, so there are at
-    most that many; one in COMMON_SHARE makes a word common.
+    A frequent word makes up at least one in VOCABULARY_SHARE of all words, so there are at
+    most that many. The first ``common`` of them make up one in COMMON_SHARE each.
     """
 
     hashes: np.ndarray
     numbers: np.ndarray
     counts: np.ndarray
     total: int
+    common: int
 
     def number(self, words: np.ndarray) -> np.ndarray:
-        """The numbers of words given by hash."""
+        """The numbers of words given by hash; a word that isn't frequent keeps its hash, below 0."""
         if not len(self.hashes):
-            return np.zeros(len(words), dtype=np.int64)
+            return words
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.numbers[at], 0)
+        return np.where(self.hashes[at] == words, self.numbers[at], words)
+
+    def are_common(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether both words of each pair are among the commonest."""
+        return (first > 0) & (first <= self.common) & (second > 0) & (second <= self.common)
 
+    def share(self) -> float:
+        """What turns the logarithm of a word's count into its score after an unseen pair."""
+        return float(np.log(BACKOFF / max(1, self.total)))
 
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    values, counts = np.unique(keys, return_counts=True)
-    return values, counts.astype(np.int64)
+    def logs(self) -> np.ndarray:
+        """The logarithm of each frequent word's count, by number; 0 for number 0."""
+        return np.log(np.maximum(self.counts, 1))
+
+    def backoff(self) -> np.ndarray:
+        """The score of each frequent word after an unseen pair, by number; 0 for number 0."""
+        return np.append(0.0, self.logs()[1:] + self.share())
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words as numbers below 0, and each text's number of words."""
+    hashes, counts = word_hashes(texts)
+    return (hashes | np.uint64(1 << 63)).view(np.int64), counts
 
 
 def _counted(docs: DataFrame, keys_of) -> DataFrame:
@@ -57,30 +83,31 @@ def _counted(docs: DataFrame, keys_of) -> DataFrame:
         for batch in batches:
             texts = utf8_texts(batch.column(0))
             for a, b in slices(texts):
-                keys, counts = _grouped(keys_of(*word_hashes(texts[a:b])))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "n"])
+                keys, counts = np.unique(keys_of(*_words(texts[a:b])), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.astype(np.int64))], names=["key", "n"])
 
     counts = map_batches(docs.select("text"), run, "key bigint, n bigint")
     return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def fit_vocabulary(docs: DataFrame) -> Vocabulary:
-    """Count the words of all documents and number those that are frequent enough."""
+    """Count the words of all documents and number the frequent ones."""
     counts = _counted(docs, lambda words, _: words).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
     found = counts.where(F.col("n") * VOCABULARY_SHARE >= total).toPandas()
     counts.unpersist()
     found = found.sort_values(["n", "key"], ascending=[False, True])
-    hashes, own = found["key"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    hashes, own = found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order + 1, np.append(total - own.sum(), own), int(total))
+    common = int((own * COMMON_SHARE >= total).sum())
+    return Vocabulary(hashes[order], order + 1, np.append(0, own), int(total), common)
 
 
-def pairs_of(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbouring words of each text as pair numbers, and the index of the pair's text."""
+def pairs_of(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring words of each text as two columns, and the index of the pair's text."""
     owner = np.repeat(np.arange(len(counts)), counts)
     same = owner[1:] == owner[:-1]
-    return (numbers[:-1] << WORD_BITS | numbers[1:])[same], owner[1:][same]
+    return numbers[:-1][same], numbers[1:][same], owner[1:][same]
 
 
 def language_model_scores(docs: DataFrame) -> DataFrame:
@@ -90,88 +117,129 @@ def language_model_scores(docs: DataFrame) -> DataFrame:
     the natural logarithm of the stupid-backoff score. A pair that other documents have counts
     as (its occurrences there) / (occurrences of its first word); for any other pair, and for
     a text's first word, the word's share of all words counts, times BACKOFF. So a document
-    doesn't vouch for itself. Words are compared in lower case; words outside the vocabulary
-    count as one. A null text or one without words has 0 words and a null score. Extra
-    columns are dropped.
+    doesn't vouch for itself. Words are compared in lower case. A null text or one without
+    words has 0 words and a null score. Extra columns are dropped.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = fit_vocabulary(docs)
     words = context.broadcast(vocabulary)
-    common = context.broadcast(vocabulary.counts * COMMON_SHARE >= max(1, vocabulary.total))
 
     def common_pairs(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        pairs, _ = pairs_of(words.value.number(hashes), counts)
-        return pairs[_are_common(pairs, common.value)]
+        first, second, _ = pairs_of(words.value.number(hashes), counts)
+        common = words.value.are_common(first, second)
+        return first[common] << WORD_BITS | second[common]
 
     known = _counted(docs, common_pairs).toPandas().sort_values("key")
     known = context.broadcast((known["key"].to_numpy(np.int64), known["n"].to_numpy(np.int64)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), vocabulary.total // GROUP_WORDS + 1)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), utf8_texts(batch.column(1))
             for a, b in slices(texts, HASHED_BYTES):
-                yield _explode(ids[a:b], texts[a:b], words.value, common.value, known.value)
-
-    ddl = "pair bigint, doc_id bigint, n bigint, seen bigint, sum double"
-    exploded = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), run, ddl)
-    totals = exploded.where("pair >= 0").groupBy("pair").agg(F.sum("n").alias("total"))
-    logs = docs.sparkSession.createDataFrame(
-        pa.table({"word": np.arange(len(vocabulary.counts)), "log": np.log(np.maximum(vocabulary.counts, 1))})
-    )
-    first = F.broadcast(logs.select(F.col("word").alias("first"), F.col("log").alias("log_first")))
-    second = F.broadcast(logs.select(F.col("word").alias("second"), F.col("log").alias("log_second")))
-    totals = totals.withColumns(
-        {"first": F.shiftright("pair", WORD_BITS), "second": F.col("pair").bitwiseAND((1 << WORD_BITS) - 1)}
-    )
-    shift = float(np.log(max(1, vocabulary.total)) - np.log(BACKOFF))
-    totals = totals.join(first, "first").join(second, "second").select(
-        "pair", "total", (F.lit(shift) - F.col("log_first") - F.col("log_second")).alias("gain")
-    )
-    elsewhere = F.col("total") - F.col("n")
-    seen = F.coalesce(elsewhere > 0, F.lit(False))
-    scored = exploded.join(totals, "pair", "left").select(
-        "doc_id",
-        F.when(F.col("pair") < 0, F.col("n")).alias("words"),
-        F.when(seen, F.col("n")).otherwise(F.col("seen")).alias("seen"),
-        F.when(seen, F.col("n") * (F.log(elsewhere) + F.col("gain"))).otherwise(F.col("sum")).alias("sum"),
-    )
-    sums = scored.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("words", "seen", "sum")])
+                yield _dealt(ids[a:b], texts[a:b], words.value, known.value, groups)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((group, packed) for batch in batches for group, packed in zip(*map(pa.Array.to_pylist, batch.columns), strict=True))
+        for group, own in groupby(rows, key=itemgetter(0)):
+            table = np.concatenate([_unpacked(packed) for _, packed in own], axis=1)
+            columns = table if group % 3 == DOCUMENTS else _group_sums(table, group % 3, words.value)
+            columns = [*columns[:3], columns[3].view(np.float64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "words", "seen", "sum"])
+
+    dealt = map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), deal, "group bigint, pairs binary")
+    dealt = dealt.repartition("group").sortWithinPartitions("group")
+    sums = map_batches(dealt, add_up, "doc_id bigint, words bigint, seen bigint, sum double")
+    sums = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("words", "seen", "sum")])
     score = F.when(F.col("words") > 0, F.col("sum") / F.col("words"))
     return sums.select("doc_id", F.col("words").alias("n_words"), F.col("seen").alias("n_seen_pairs"), score.alias("score"))
 
 
-def _are_common(pairs: np.ndarray, common: np.ndarray) -> np.ndarray:
-    return common[pairs >> WORD_BITS] & common[pairs & ((1 << WORD_BITS) - 1)]
+def _packed(table: np.ndarray) -> bytes:
+    """Four columns of 64-bit numbers, byte by byte, so that their equal upper bytes compress well."""
+    return np.ascontiguousarray(table).view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, dtype=np.uint8).reshape(4, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
 
 
-def _explode(ids: np.ndarray, texts: list[bytes], words: Vocabulary, common: np.ndarray, known: tuple) -> pa.RecordBatch:
-    """Each document's distinct pairs with their occurrences, and one row for the document itself.
+def _dealt(ids: np.ndarray, texts: list[bytes], words: Vocabulary, known: tuple, groups: int) -> pa.RecordBatch:
+    """Each document's distinct pairs by group, as (first, second, doc_id, occurrences), and the documents.
 
-    The document's row has a pair number of its own below 0. Its sum takes every word as
-    unseen after the word before, but for pairs of common words, whose totals are known here.
+    A document's row (doc_id, words, seen pairs, sum) takes its frequent words as unseen after
+    the word before, but for pairs of the commonest words, whose totals are known here.
     """
-    hashes, counts = word_hashes(texts)
+    hashes, counts = _words(texts)
     numbers = words.number(hashes)
-    backoff = np.log(BACKOFF * np.maximum(words.counts, 1) / max(1, words.total))
+    logs, backoff = words.logs(), words.backoff()
     owner = np.repeat(np.arange(len(texts)), counts)
-    sums = np.bincount(owner, backoff[numbers], minlength=len(texts))
-    pairs, of = pairs_of(numbers, counts)
-    keys, n = _grouped(of << (2 * WORD_BITS) | pairs)
-    of, pairs = keys >> (2 * WORD_BITS), keys & ((1 << (2 * WORD_BITS)) - 1)
-    local = _are_common(pairs, common)
-    at = np.searchsorted(known[0], pairs[local])
+    frequent = numbers > 0
+    sums = np.bincount(owner[frequent], backoff[numbers[frequent]], minlength=len(texts))
+    distinct, places = np.unique(numbers, return_inverse=True)
+    first, second, of = pairs_of(places, counts)
+    size = max(1, len(distinct))
+    keys, n = np.unique((of * size + first) * size + second, return_counts=True)
+    of, first, second = keys // size // size, distinct[keys // size % size], distinct[keys % size]
+    local = words.are_common(first, second)
+    at = np.searchsorted(known[0], first[local] << WORD_BITS | second[local])
     elsewhere = known[1][at] - n[local]
-    first, second = pairs[local] >> WORD_BITS, pairs[local] & ((1 << WORD_BITS) - 1)
-    gain = np.log(np.maximum(elsewhere, 1)) - np.log(np.maximum(words.counts, 1))[first] - backoff[second]
+    gain = np.log(np.maximum(elsewhere, 1)) - logs[first[local]] - backoff[second[local]]
     seen = elsewhere > 0
     sums += np.bincount(of[local], np.where(seen, n[local] * gain, 0.0), minlength=len(texts))
     known_pairs = np.bincount(of[local], np.where(seen, n[local], 0), minlength=len(texts)).astype(np.int64)
-    rest, zeros = ~local, np.zeros((~local).sum(), dtype=np.int64)
-    columns = [
-        np.concatenate([pairs[rest], -1 - ids]),
-        np.concatenate([ids[of[rest]], ids]),
-        np.concatenate([n[rest], counts]),
-        np.concatenate([zeros, known_pairs]),
-        np.concatenate([zeros.astype(float), sums]),
-    ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["pair", "doc_id", "n", "seen", "sum"])
+
+    pairs = np.stack([first, second, ids[of], n])[:, ~local]
+    ends = np.cumsum(counts)[counts > 0]
+    starts = (np.cumsum(counts) - counts)[counts > 0]
+    edge, one = np.full(len(ends), EDGE), np.ones(len(ends), dtype=np.int64)
+    opening = np.stack([edge, numbers[starts], ids[owner[starts]], one])
+    closing = np.stack([numbers[ends - 1], edge, ids[owner[ends - 1]], one])
+    as_second = np.concatenate([pairs[:, (pairs[0] > 0) | (pairs[1] < 0)], opening[:, opening[1] < 0]], axis=1)
+    as_first = np.concatenate([pairs[:, pairs[0] < 0], closing[:, closing[0] < 0]], axis=1)
+    spread = np.where(as_second[1] < 0, as_second[1], as_second[0] << WORD_BITS | as_second[1])
+    found = [(int(ids[0]) % groups * 3 + DOCUMENTS, _packed(np.stack([ids, counts, known_pairs, sums.view(np.int64)])))]
+    for role, table, key in ((SECOND, as_second, spread), (FIRST, as_first, as_first[0])):
+        group = (mix(key.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        kind = group * 4 + (table[0] < 0) * 2 + (table[1] < 0)
+        order = np.argsort(kind, kind="stable")
+        group, table = group[order], table[:, order]
+        edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else []
+        found += [(int(group[a]) * 3 + role, _packed(table[:, a:b])) for a, b in pairwise(edges)]
+    numbers, packed = zip(*found, strict=True)
+    return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(packed, pa.binary())], names=["group", "pairs"])
+
+
+def _run_sums(fresh: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each row, the sum of ``n`` over its run; ``fresh`` marks the rows that begin one."""
+    return np.add.reduceat(n, np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
+
+
+def _group_sums(table: np.ndarray, role: int, words: Vocabulary) -> list[np.ndarray]:
+    """What each of a group's pairs adds to its document: doc_id, words (0), seen pairs and sum (as bits).
+
+    The group has every occurrence of its rare words in their role, and so their counts. Of a
+    pair of two rare words, the first one's group adds only what that word's count is needed for.
+    """
+    key, other = (table[1], table[0]) if role == SECOND else (table[0], table[1])
+    order = np.lexsort((other, key))
+    key, other, (first, second, docs, n) = key[order], other[order], table[:, order]
+    new_key = np.r_[True, key[1:] != key[:-1]]
+    own = np.log(_run_sums(new_key, n))
+    elsewhere = _run_sums(new_key | np.r_[True, other[1:] != other[:-1]], n) - n
+    seen = (elsewhere > 0) & (other != EDGE)
+    logs, backoff = words.logs(), words.backoff()
+    gain = np.log(np.maximum(elsewhere, 1)) - backoff[np.maximum(second, 0)]
+    if role == SECOND:
+        gain -= logs[np.maximum(first, 0)]
+        unseen = np.where(second < 0, own + words.share(), 0.0)
+        counted = seen
+    else:
+        counted = seen & (second > 0)
+        gain = np.where(counted, gain, 0.0) - own
+        unseen = np.zeros(len(n))
+    adds = seen | (unseen != 0)
+    sums = (n * np.where(seen, gain, unseen))[adds]
+    return [docs[adds], np.zeros(len(sums), dtype=np.int64), (n * counted)[adds], sums.view(np.int64)]

@@ -117,13 +117,16 @@ def test_sketches_merge(spark, documents_of):
     assert abs(got[2] - 0.67) < 0.2
 
 
-def test_model_scores_match_direct_counts(documents_of, texts):
+@pytest.mark.parametrize("repeated", [0, 900_000])
+def test_model_scores_match_direct_counts(documents_of, texts, repeated):
+    """With a long text of one repeated word, most other words are rare; each keeps its own count."""
+    texts = [*texts, *["again " * repeated] * bool(repeated)]
     words = [(text or "").encode().lower().split() for text in texts]
     one = Counter(w for own in words for w in own)
     two = Counter(p for own in words for p in zip(own, own[1:], strict=False))
     total = sum(one.values())
     kept = {w for w, n in one.items() if n * language_model.VOCABULARY_SHARE >= total}
-    assert kept == set(one)
+    assert (kept == set(one)) == (repeated == 0)
     rows = {r.doc_id: r for r in language_model.language_model_scores(documents_of(list(enumerate(texts)))).collect()}
     assert len(rows) == len(texts)
     for i, own in enumerate(words):
