@@ -13,8 +13,15 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A candidate: a whole run of 16 or more key characters with a digit among them, and its padding.
-CANDIDATE = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}+={0,2}"
+# A name that secrets are assigned to, and the sign of assignment.
+NAMED = r"(?i:passw(?:or)?d|pwd|passphrase|secret|token|key|credential)[A-Za-z0-9_\-]{0,12}[\"'`]?[ \t]{0,3}(?:=>|:=|=|:)[ \t]{0,3}"
+# What is assigned to such a name, of any length and with any symbols: up to the closing quote, or else to white space.
+QUOTED = "|".join(rf"(?<={q})(?<={NAMED}{q})[^{q}\r\n]+(?:(?<=\\){q}[^{q}\r\n]+)*(?={q})" for q in "\"'`")
+UNQUOTED = rf"(?<=[=:>][ \t]{{0,3}})(?<={NAMED})(?![=>]\s|([\"'`])[^\r\n]*?\1)\S*[^\s,;]"
+# Anywhere: a whole run of 16 or more key characters with a digit among them, and its padding.
+KEY = r"(?<![A-Za-z0-9_+/\-])(?=[A-Za-z_+/\-]*[0-9])[A-Za-z0-9_+/\-]{16,}+={0,2}"
+CANDIDATE = f"{QUOTED}|{UNQUOTED}|{KEY}"
+LONG_CHARS = 16
 CONTEXT_CHARS = 48
 PLACEHOLDER = "[secret]"
 SECRET_FROM = 0.5
@@ -27,6 +34,11 @@ COMMON_WORDS = (
 )
 SECRET_WORDS = r"(token|secret|passw(or)?d|pwd|api.?key|access.?key|auth|credential|bearer|private.?key)"
 HARMLESS_WORDS = r"(commit|revision|sha-?\d*|md5|checksum|digest|hash|etag|uuid|isbn|order|invoice|card|account|phone)"
+# Values that stand for a secret kept elsewhere: variables, calls, templates and type names.
+CODE = (
+    r"^[$<%{]|^[*x.]+$|^[a-z_.]+[(\\[]|^(self|this|os|process|env|config|args|request|settings)[.]|"
+    r"^(none|null|nil|true|false|string|str|required|optional|undefined)$"
+)
 
 FEATURES = {
     "length": "length(value)",
@@ -38,6 +50,10 @@ FEATURES = {
     "separator_steps": r"regexp_count(value, '[_+/=\\-]') / length(value)",
     "distinct_share": "size(array_distinct(split(value, ''))) / least(length(value), 40)",
     "dictionary_share": f"1 - length(regexp_replace(lower(value), '{COMMON_WORDS}', '')) / length(value)",
+    "symbol_share": r"length(regexp_replace(value, '[A-Za-z0-9_+/=\\-]', '')) / length(value)",
+    "plain_word": "int(value RLIKE '^[a-z]+$')",
+    "code": rf"int(lower(value) RLIKE '{CODE}')",
+    "tight": r"""int(before RLIKE '=["\'`]?$')""",
     "in_path": r"int(before RLIKE '[/.\\\\]$' OR after RLIKE '^[/.\\\\][A-Za-z0-9]' OR before RLIKE '://[^ ]*$')",
     "assigned": r"""int(before RLIKE '[=:]>?[ \\t]*["\'`]?$')""",
     "quoted": r"""int(before RLIKE '["\'`]$')""",
@@ -86,8 +102,16 @@ def example_findings(spark: SparkSession, per_kind: int = EXAMPLES_PER_KIND) ->
     mixed = F.regexp_replace(F.base64(F.unhex("hex")), "[+/=]", "7")
     digits = F.translate("hex", "abcdef", "358169")
     uuid = F.regexp_replace("hex", "^(.{8})(.{4})(.{4})(.{4})(.{12}).*$", "$1-$2-$3-$4-$5")
-    words = COMMON_WORDS.split("|")
-    word = F.get(F.array(*map(F.lit, words)), (F.col("id") % len(words)).cast("int"))
+    letters = F.translate("hex", "0123456789", "ghjkmnpqrt")
+
+    def one_of(values: list[str]) -> Column:
+        return F.get(F.array(*map(F.lit, values)), (F.col("id") % len(values)).cast("int"))
+
+    word = one_of(COMMON_WORDS.split("|"))
+    ordinary = one_of("summer winter dragon london tiger coffee orange never always forgotten practice about with".split())
+    symbol = one_of(["!", "#", "$", "@1", "?", "%&", "*"])
+    memorable = F.concat(F.initcap(ordinary), F.left(digits, F.lit(4)), symbol)
+    code = one_of(["None", "null", "true", "string", "os.environ[", "getpass()", "${DB_PASSWORD}", "<password>", "self.token", "********"])
     kinds: list[tuple[int, str, Column, str]] = [
         (1, 'token = "', F.left("hex", F.lit(40)), '"'),
         (1, "secret: ", F.left("hex", F.lit(32)), "\n"),
@@ -96,6 +120,20 @@ def example_findings(spark: SparkSession, per_kind: int = EXAMPLES_PER_KIND) ->
         (1, "password='", F.left(mixed, F.lit(20)), "'"),
         (1, 'aws_access_key_id = "', F.upper(F.concat(F.lit("AKIA"), F.left("hex", F.lit(16)))), '"'),
         (1, "the client_secret ", F.left("hex", F.lit(64)), " "),
+        (1, 'password = "', memorable, '"'),
+        (1, "password: ", memorable, "\n"),
+        (1, "DB_PASSWORD=", F.concat(F.left(letters, F.lit(5)), symbol, F.left("hex", F.lit(4))), "\n"),
+        (1, "pwd='", F.concat(ordinary, F.left(digits, F.lit(2))), "'"),
+        (1, 'password = "', F.left(letters, F.lit(8)), '"'),
+        (1, 'secret_key = "', F.translate(mixed, "0123456789", "GhJkMnPqRt"), '"'),
+        (1, 'passphrase: "', F.concat_ws(" ", ordinary, F.left(letters, F.lit(6)), F.lit("staple")), '"'),
+        (0, "password: ", ordinary, " "),
+        (0, "the key: ", ordinary, " "),
+        (0, "the secret: ", ordinary, " "),
+        (0, "password = ", code, "\n"),
+        (0, 'token: "', code, '"'),
+        (0, "password=", word, ", "),
+        (0, 'key="', word, '"'),
         (0, "in commit ", F.left("hex", F.lit(40)), " "),
         (0, "sha256:", F.col("hex"), "\n"),
         (0, "md5 checksum = ", F.left("hex", F.lit(32)), " "),
@@ -152,9 +190,17 @@ def redact_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """The documents with every secret in their texts replaced by a placeholder.
 
     All rows and columns stay; texts without secrets, null ones included, stay as they are.
+    A short secret is replaced where it stands as a whole, not inside other words.
     """
     secrets = find_secrets(docs, model).where("secret").groupBy("doc_id").agg(F.collect_set("value").alias("_secrets"))
     longest_first = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(PLACEHOLDER)))
+
+    def hide(text: Column, value: Column) -> Column:
+        exactly = F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        whole = F.concat(F.lit("(?<![A-Za-z0-9])"), exactly, F.lit("(?![A-Za-z0-9])"))
+        short = F.regexp_replace(text, whole, F.lit(PLACEHOLDER))
+        return F.when(F.length(value) < LONG_CHARS, short).otherwise(F.replace(text, value, F.lit(PLACEHOLDER)))
+
+    clean = F.aggregate(longest_first, F.col("text"), hide)
     joined = docs.join(secrets, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)

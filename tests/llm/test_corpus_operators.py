@@ -197,6 +197,20 @@ def test_secrets_are_told_from_lookalikes(spark, documents_of):
     assert [clean[i] for i in range(2, 7)] == [text for _, text in rows[1:6]]
 
 
+def test_assigned_secrets_of_any_shape(spark, documents_of):
+    """All values are made up for the test."""
+    hidden = {
+        'password = "Summer2024!" in summer': 'password = "[secret]" in summer',
+        "DB_PASSWORD=k9#x$Q\nnext": "DB_PASSWORD=[secret]\nnext",
+        'secret_key = "qWmZrTkPxLvBnHsDfGjKcYtR"': 'secret_key = "[secret]"',
+        "{'api_token': 'ab.cd!7~ef(gh)12'}": "{'api_token': '[secret]'}",
+    }
+    harmless = ["the key: practice every day", "password = None\n", "connect(password=password, user=name)", "token == 5"]
+    model = secrets.fit_secrets(secrets.example_findings(spark))
+    clean = secrets.redact_secrets(documents_of(list(enumerate([*hidden, *harmless]))), model)
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == [*hidden.values(), *harmless]
+
+
 def test_archives_round_trip(spark, scratch):
     same = "<p>repeated</p>" * 100
     rows = [
