@@ -13,6 +13,7 @@ from cinespark.llm.decontamination import find_leaks
 from cinespark.llm.fingerprints import as_text, resemblance, with_fingerprints
 from cinespark.llm.language_model import language_model_scores
 from cinespark.llm.languages import fit_languages, with_language
+from cinespark.llm.lexical_search import search_documents
 from cinespark.llm.near_duplicates import near_duplicates
 from cinespark.llm.packing import pack_documents
 from cinespark.llm.quality import QualityModel, fit_quality, with_quality
@@ -128,3 +129,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a language model counted over the whole corpus."""
     return language_model_scores(read(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each benchmark item, to see what the corpus says about the test."""
+    return search_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
