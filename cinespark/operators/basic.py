@@ -7,9 +7,16 @@ top-k (``TakeOrderedAndProject``) rather than a full sort.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Values that a selection looks at in one piece, and how closely a sketch places a quantile.
+SELECTED_AT_ONCE = 100_000
+SKETCH_ACCURACY = 10_000
+SKETCH_MARGIN = 0.001
+
 
 def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """The named columns, in the given order."""
@@ -34,10 +41,43 @@ def global_mean(df: DataFrame, col: str) -> Column:
     return df.agg(F.avg(col).cast("double").alias("mean")).select("mean").scalar()
 
 
-def exact_quantile(df: DataFrame, col: str, q: float = 0.9) -> Column:
-    """The ``q`` quantile of ``col``, linearly interpolated between neighbouring order
-    statistics at zero-based position q * (n - 1), as a scalar-subquery column."""
-    return df.agg(F.percentile(F.col(col), F.lit(q)).cast("double").alias("q")).select("q").scalar()
+def _counts_in_order(values: DataFrame) -> list[tuple[float, int]]:
+    return [tuple(row) for row in values.groupBy("v").agg(F.count(F.lit(1)).alias("n")).orderBy("v").collect()]
+
+
+def exact_quantile(df: DataFrame, col: str, q: float = 0.9, at_once: int = SELECTED_AT_ONCE) -> Column:
+    """The ``q`` quantile of ``col`` as a literal, linearly interpolated between neighbouring
+    order statistics at zero-based position q * (n - 1); null without values.
+
+    The two order statistics are selected by counting ranges of values: while more than
+    ``at_once`` rows are in question, a sketch proposes a narrow range around the position and
+    one count of the rows below and inside it keeps that range. So no task and not the driver
+    ever holds more than ``at_once`` values, however many distinct ones the column has.
+    """
+    values = df.select(F.col(col).cast("double").alias("v")).where("v IS NOT NULL")
+    rows, below = values.count(), 0
+    if not rows:
+        return F.lit(None).cast("double")
+    position = q * (rows - 1)
+    first, last = math.floor(position), math.ceil(position)
+    while rows > at_once:
+        shares = [max(0.0, (first - below) / rows - SKETCH_MARGIN), min(1.0, (last - below) / rows + SKETCH_MARGIN)]
+        low, high = values.agg(F.percentile_approx("v", shares, SKETCH_ACCURACY)).first()[0]
+        if low == high:
+            high = math.nextafter(high, math.inf)
+        under, inside = values.agg(F.count_if(F.col("v") < low), F.count_if(F.col("v").between(low, high))).first()
+        if not below + under <= first <= last < below + under + inside:
+            raise RuntimeError(f"the sketch of {col} missed its own quantile")
+        values, below = values.where(F.col("v").between(low, high)), below + under
+        if inside == rows or values.select("v").distinct().limit(3).count() < 3:
+            break
+        rows = inside
+    wanted, seen = {}, below
+    for value, n in _counts_in_order(values):
+        wanted |= {at: value for at in (first, last) if seen <= at < seen + n}
+        seen += n
+    low, high = wanted[first], wanted[last]
+    return F.lit(float(low if low == high else (last - position) * low + (position - first) * high))
 
 
 def quantile_filter(df: DataFrame, col: str, q: float = 0.9, quantile: Column | None = None) -> DataFrame:

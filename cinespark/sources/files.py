@@ -38,20 +38,25 @@ _CSV_READ = {
 }
 
 
-def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read a header CSV (file or folder) with every column as nullable text.
 
-    With ``columns`` the schema is declared up front (no header inference pass).
+    With ``columns`` the schema is declared up front (no header inference pass). A file whose
+    fields may span lines is read whole by one task; pass ``multi_line=False`` where they never
+    do, as in a dump of ratings, and Spark splits even a single file among many tasks.
     """
-    reader = spark.read.options(**_CSV_READ)
+    reader = spark.read.options(**_CSV_READ | {"multiLine": str(multi_line).lower()})
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
     return reader.csv(path)
 
 
-def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a header CSV with a declared schema (values that do not parse become null)."""
-    return spark.read.options(**_CSV_READ).schema(schema).csv(path)
+def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType | str, multi_line: bool = True) -> DataFrame:
+    """Read a header CSV with a declared schema (values that do not parse become null).
+
+    ``multi_line`` is that of :func:`csv_scan`.
+    """
+    return spark.read.options(**_CSV_READ | {"multiLine": str(multi_line).lower()}).schema(schema).csv(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
