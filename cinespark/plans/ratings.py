@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinespark.operators import cleaning, ranking
+from cinespark.operators.co_rating import similar_by_ratings
 from cinespark.operators import ratings as rt
 from cinespark.operators import recommend as rec
 from cinespark.plans.common import movies, output_path, triples, write_table
@@ -103,3 +104,8 @@ def recommend_top10(spark: SparkSession, folder: str, out: str | None = None) ->
 def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's mean current rating per genre, to describe their taste."""
     return rt.user_genre_profile(rt.latest_ratings(tables.ratings_raw(spark, folder)), movies(spark, folder))
+
+
+def similar_movies_by_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's ten most alike by its users' ratings, also where texts say little."""
+    return similar_by_ratings(rt.latest_ratings(tables.ratings_raw(spark, folder)))
