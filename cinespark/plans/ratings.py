@@ -10,7 +10,8 @@ from cinespark.operators import ratings as rt
 from cinespark.operators import recommend as rec
 from cinespark.plans.common import movies, output_path, triples, write_table
 from cinespark.sources import tables
-from cinespark.sources.files import stage_dataset
+from cinespark.sources.files import parquet_sink, stage_dataset
+from cinespark.streaming.ratings import kept_events
 
 # The user looked up by default, as the notebook does.
 DEFAULT_USER = 1
@@ -109,3 +110,24 @@ def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
 def similar_movies_by_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's ten most alike by its users' ratings, also where texts say little."""
     return similar_by_ratings(rt.latest_ratings(tables.ratings_raw(spark, folder)))
+
+
+def refresh_recommendations(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """New rating events to new recommendation lists: merge, refit, save, check and publish.
+
+    Below ``base`` it replaces current_ratings, model, model_errors (the saved model's rmse and
+    mae on the requests whose true rating is known) and recommendations, the returned table.
+    """
+    base = output_path(spark, "refresh_recommendations", base)
+    merged = rt.ratings_upsert(tables.ratings_raw(spark, folder), tables.rating_updates(spark, folder))
+    current = parquet_sink(merged, f"{base}/current_ratings").select("userId", "movieId", "rating")
+    rec.save_model(rec.fit_rating_model(current), f"{base}/model")
+    model = rec.load_model(spark, f"{base}/model")
+    parquet_sink(rec.rating_errors(rec.predict_ratings(model, tables.rating_requests(spark, folder))), f"{base}/model_errors")
+    return parquet_sink(rec.recommend_from_catalog(model, current, movies(spark, folder)), f"{base}/recommendations")
+
+
+def weekly_model_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the model of the rating dump foresees each later week's events, to know when to refit."""
+    model = rec.fit_rating_model(triples(spark, folder))
+    return rec.weekly_errors(model, kept_events(tables.rating_updates(spark, folder)))
