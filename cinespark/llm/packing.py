@@ -7,6 +7,7 @@ length are put together into steps of equal token counts.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 from collections import defaultdict
@@ -27,6 +28,10 @@ STEP_TOKENS = 64 * 2048
 POOL_TOKENS = 2_000_000
 CACHED_WORDS = 1_500_000
 END_OF_TEXT = 1
+# ASCII punctuation that is never part of a special token or of a contraction such as 's.
+MARKS = b'.,;:!?()"$#*'
+# What the file of a tokenizer has that ignores case and keeps letters apart from all else.
+LETTERS_APART = ('"Lowercase"', r"[\\p{L}]+", r"[^\\s\\p{L}\\p{N}]+")
 ID_BYTES = 4
 
 PIECES = pa.schema(
@@ -48,31 +53,57 @@ PIECES_DDL = (
 )
 
 
+def _without_splits(tokenizer_json: str) -> str:
+    """The tokenizer for words of lower-case ASCII letters, which need neither rewriting nor splitting."""
+    spec = json.loads(tokenizer_json)
+    steps = spec["pre_tokenizer"].get("pretokenizers", [])
+    return json.dumps(spec | {"normalizer": None, "pre_tokenizer": {
+        "type": "Sequence", "pretokenizers": [step for step in steps if step["type"] != "Split"]}})
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, word by word.
 
     It suits tokenizers that split at white space and drop it, where a text's ids are those
-    of its words, so that each distinct word is tokenized once. A task has one core, so the
-    tokenizer starts no threads.
+    of its words, so that each distinct word is tokenized once. Where the tokenizer also
+    ignores case and keeps letters apart from punctuation, a word's ids are those of its lower-case
+    letters and of the marks around them, so that fewer words are new. A task has one core,
+    so the tokenizer starts no threads.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.ids: dict[bytes, bytes] = {}
+        self.letters_apart = all(part in tokenizer_json for part in LETTERS_APART)
+        self.of_letters = Tokenizer.from_str(_without_splits(tokenizer_json)) if self.letters_apart else self.tokenizer
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
         split = [text.split() for text in texts]
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
-        new = list(set().union(*split) - self.ids.keys())
-        encodings = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, encodings, strict=True):
-            ids = encoding.ids
-            self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
+        new = {word: self.parts(word) for word in set().union(*split) - self.ids.keys()}
+        unknown = list(set().union(*new.values()) - self.ids.keys())
+        plain = [self.letters_apart and word.isalpha() and word.islower() for word in unknown]
+        for tokenizer, own in ((self.of_letters, True), (self.tokenizer, False)):
+            words = [word for word, letters in zip(unknown, plain, strict=True) if letters == own]
+            encodings = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+            for word, encoding in zip(words, encodings, strict=True):
+                ids = encoding.ids
+                self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
+        for word, parts in new.items():
+            self.ids[word] = b"".join(map(self.ids.__getitem__, parts))
         return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
+    def parts(self, word: bytes) -> tuple[bytes, ...]:
+        """What a word's ids are made of: its letters and the marks around them, or the word itself."""
+        core = word.strip(MARKS)
+        if not self.letters_apart or not (core.isalpha() or core.decode("utf-8", "replace").isalpha()):
+            return (word,)
+        start = word.index(core)
+        return word[:start], core.lower(), word[start + len(core) :]
+
 
 class Piece(NamedTuple):
     """Consecutive ids of one document."""
