@@ -24,7 +24,7 @@ BACKOFF = 0.4
 VOCABULARY_SHARE = 100_000
 COMMON_SHARE = 1000
 WORD_BITS = 17
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 400_000
 
 #: In place of the word before a text's first or after its last one.
 EDGE = 0
