@@ -16,6 +16,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from functools import lru_cache
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from cinespark.operators.joins import join_by_key
 
 ARCHIVE_BYTES = 64_000_000
 BLOCK_LINES = 500
+READ_AT_ONCE = 16_000_000
 SMALLEST_REVISIT = 1000
 CAPTURE = "url_key string, page_id bigint, file string, position bigint, size bigint"
 RECORD = (
@@ -68,14 +70,15 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     )
 
 
-def record_bytes(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record as a gzip member. A revisit has the response's header without its payload."""
+def record_bytes(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None, written: str) -> bytes:
+    """One WARC record as a gzip member; ``written`` is its time, in UTC. A revisit has the response's header without its payload."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head + (payload if refers_to is None else b"")
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
         f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Date: {written}",
         f"WARC-Target-URI: {' '.join(url.split())}",
         f"WARC-Payload-Digest: sha1:{digest}",
         "Content-Type: application/http; msgtype=response",
@@ -125,7 +128,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                         out.close()
                     name, position = f"archives/{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{path}/{name}", compression=None)
-                member = record_bytes(*record)
+                member = record_bytes(*record, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
                 out.write(member)
                 captures.append((key, record[0], name, position, len(member)))
                 position += len(member)
@@ -239,17 +242,24 @@ def find_captures(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
-    """Read the captures' records by byte range, each archive from front to back: rows of RECORD."""
+    """Read the captures' records by byte range, each archive from front to back: rows of RECORD.
+
+    Payloads are handed on as soon as they make up READ_AT_ONCE bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         source, opened = None, ""
         for batch in batches:
-            records = []
+            records, held = [], 0
             for name, position, size in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if name != opened:
                     source, opened = store.open_input_file(f"{path}/{name}"), name
                 records.append(parse_record(source.read_at(size, position)))
+                held += len(records[-1][5] or b"")
+                if held > READ_AT_ONCE:
+                    yield _batch(records, RECORD)
+                    records, held = [], 0
             yield _batch(records, RECORD)
 
     places = captures.select("file", "position", "size").repartitionByRange("file", "position")

@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 32
 SCORE_SHARE = 0.5
 OVERLAP_SHARE = 0.8
-SHINGLE_WORDS = 5
+RUN_WORDS = 3
 PART_CHARS = 20_000_000
 LEAKS = "doc_id bigint, item_id bigint, first_word bigint, score double, question_overlap double, answer_overlap double"
 
@@ -43,6 +44,21 @@ def runs(words: np.ndarray, size: int) -> np.ndarray:
     return values
 
 
+class ItemStatistics(NamedTuple):
+    """What BM25 weights and passages depend on, over all items, however they are dealt out."""
+
+    items: int
+    mean_terms: float
+    longest: int
+    having: dict[int, int]
+
+
+def item_terms(question: str, answer: str) -> np.ndarray:
+    """The terms of an item: its pairs of neighbouring words, or its only word."""
+    words = plain_words([question + " " + answer])[0]
+    return runs(words, min(2, len(words)))
+
+
 class ItemIndex:
     """An inverted index of test items: postings by term in item order, in blocks with their maxima.
 
@@ -50,20 +66,22 @@ class ItemIndex:
     so that one threshold suits short and long items.
     """
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], known: ItemStatistics | None = None):
         parts = [[plain_words([text])[0] for text in item[1:]] for item in items]
         kept = [(item[0], *part) for item, part in zip(items, parts, strict=True) if len(part[0]) + len(part[1])]
         self.ids = [item_id for item_id, _, _ in kept]
         self.parts = [(question, answer) for _, question, answer in kept]
         terms = [Counter(self._terms(np.concatenate(part)).tolist()) for part in self.parts]
-        self.longest = max([len(q) + len(a) for q, a in self.parts], default=1)
-        mean = sum(map(Counter.total, terms)) / max(1, len(terms))
-        found = Counter(term for counts in terms for term in counts)
-        postings: dict[int, list[tuple[int, float]]] = {term: [] for term in found}
+        if known is None:
+            known = ItemStatistics(
+                len(terms), sum(map(Counter.total, terms)) / max(1, len(terms)), max([len(q) + len(a) for q, a in self.parts], default=1),
+                Counter(term for counts in terms for term in counts))
+        self.longest, found = known.longest, known.having
+        postings: dict[int, list[tuple[int, float]]] = {term: [] for counts in terms for term in counts}
         for item, counts in enumerate(terms):
-            norm = K1 * (1 - B + B * counts.total() / mean)
+            norm = K1 * (1 - B + B * counts.total() / known.mean_terms)
             weights = {
-                t: math.log(1 + (len(terms) - found[t] + 0.5) / (found[t] + 0.5)) * n * (K1 + 1) / (n + norm)
+                t: math.log(1 + (known.items - found[t] + 0.5) / (found[t] + 0.5)) * n * (K1 + 1) / (n + norm)
                 for t, n in counts.items()
             }
             total = sum(weights.values())
@@ -159,11 +177,15 @@ class ItemIndex:
 
     @staticmethod
     def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
-        """The share of a part's five-word runs (its whole, if shorter) that the passage has."""
+        """The share of a part's words that lie in a run of three words (its whole, if shorter) that the passage has."""
         if not len(part):
             return 1.0
-        size = min(SHINGLE_WORDS, len(part))
-        return float(np.isin(runs(part, size), runs(passage, size)).mean())
+        size = min(RUN_WORDS, len(part))
+        there = np.isin(runs(part, size), runs(passage, size))
+        covered = np.zeros(len(part), dtype=bool)
+        for k in range(size):
+            covered[k : k + len(there)] |= there
+        return float(covered.mean())
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -171,28 +193,56 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     One row per document and item: doc_id, item_id, first_word (where the passage begins),
     score (share of the item's own BM25 score), and the shares of the question's and the
-    answer's five-word runs that the passage has, at least 0.8 both. Case and ASCII
+    answer's words that the passage has in runs of three, at least 0.8 both; so a part of 15 words
+    or more is found with any one of them edited. Case and ASCII
     punctuation don't count. Null and empty texts have none; an item without words is passed
     over, and one without an answer is judged by its question. Extra columns are dropped.
 
     The items go to every task as an index. Where they have more than PART_CHARS characters,
-    they are dealt into parts, and the documents are read once for each.
+    they are dealt into parts, and the documents are read once for each; the items' statistics are
+    those of all parts, so that the result is the same.
     """
     items = items.select("item_id", *[F.coalesce(c, F.lit("")).alias(c) for c in ("question", "answer")])
     size = items.agg(F.sum(F.length("question") + F.length("answer"))).first()[0] or 0
     parts = size // PART_CHARS + 1
     dealt = [items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part) for part in range(parts)]
-    return reduce(DataFrame.unionByName, [_find_part(docs, part) for part in dealt])
-
-
-def _find_part(docs: DataFrame, items: DataFrame) -> DataFrame:
+    if parts == 1:
+        return _find_part(docs, items, None)
+    terms = map_batches(items, _terms_of, "item_id bigint, words bigint, total bigint, term bigint").persist()
+    per_item = terms.where("term IS NULL").agg(F.count("*"), F.avg("total"), F.max("words")).first()
+    having = terms.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("n"))
+    found = []
+    for part, own in enumerate(dealt):
+        there = terms.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).select("term").distinct()
+        counts = {term % 2**64: n for term, n in having.join(there, "term").collect()}
+        found.append(_find_part(docs, own, ItemStatistics(*per_item, counts)))
+    terms.unpersist()
+    return reduce(DataFrame.unionByName, found)
+
+
+def _terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each item with words a row with its numbers of words and terms, and one for each distinct term."""
+    for batch in batches:
+        rows: list[tuple] = []
+        for item_id, question, answer in zip(*[column.to_pylist() for column in batch.columns], strict=True):
+            terms = item_terms(question, answer).view(np.int64)
+            if len(terms):
+                words = len(plain_words([question + " " + answer])[0])
+                rows.append((item_id, words, len(terms), None))
+                rows += [(item_id, words, len(terms), term) for term in np.unique(terms).tolist()]
+        columns = list(zip(*rows, strict=True)) or [()] * 4
+        names = ["item_id", "words", "total", "term"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.int64()) for c in columns], names=names)
+
+
+def _find_part(docs: DataFrame, items: DataFrame, known: ItemStatistics | None) -> DataFrame:
     rows = sorted(tuple(row) for row in items.collect())
-    shared = docs.sparkSession.sparkContext.broadcast(rows)
+    shared = docs.sparkSession.sparkContext.broadcast((rows, known))
     names = [part.split()[0] for part in LEAKS.split(", ")]
     types = [pa.int64()] * 3 + [pa.float64()] * 3
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(shared.value)
+        index = ItemIndex(*shared.value)
         for batch in batches:
             ids, texts, leaks = batch.column(0).to_pylist(), utf8_texts(batch.column(1)), []
             for a, b in slices(texts, HASHED_BYTES):
