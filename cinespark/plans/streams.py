@@ -15,6 +15,7 @@ from cinespark.plans.common import output_path
 from cinespark.sources import tables
 from cinespark.streaming import movies as ms
 from cinespark.streaming import ratings as rs
+from cinespark.streaming.feeds import read_batches
 
 
 def feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +40,7 @@ def rating_stream_movie_stats(spark: SparkSession, folder: str, base: str | None
 def rating_stream_daily_counts(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Per movie and UTC day of rating: counted events and their mean; late events to a side table."""
     base = output_path(spark, "rating_stream_daily_counts", base)
-    rs.daily_counts(feed(spark, folder), f"{base}/daily", f"{base}/late", f"{base}/_checkpoint")
+    rs.daily_counts(feed(spark, folder), f"{base}/daily", f"{base}/late", f"{base}/closed", f"{base}/_checkpoint")
     return rs.read_daily_counts(spark, f"{base}/daily")
 
 
@@ -49,8 +50,8 @@ def rating_stream_upsert(spark: SparkSession, folder: str, base: str | None = No
     base = output_path(spark, "rating_stream_upsert", base)
     dump = tables.ratings_raw(spark, ratings_folder or folder)
     current = rt.dump_as_current(rt.latest_ratings(dump))
-    rs.upsert(feed(spark, folder), current, f"{base}/current", f"{base}/_checkpoint")
-    return rs.read_current(spark, f"{base}/current")
+    rs.upsert(feed(spark, folder), current, f"{base}/start", f"{base}/events", f"{base}/_checkpoint")
+    return rs.read_current(spark, f"{base}/start", f"{base}/events")
 
 
 def movie_files_stream_clean(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
@@ -58,4 +59,4 @@ def movie_files_stream_clean(spark: SparkSession, folder: str, base: str | None
     base = output_path(spark, "movie_files_stream_clean", base)
     raw = ms.catalog_file_stream(spark, tables.table_path(folder, "movies_raw"))
     ms.clean_stream(raw, f"{base}/clean", f"{base}/rejected", f"{base}/_checkpoint")
-    return ms.read_batches(spark, f"{base}/clean")
+    return read_batches(spark, f"{base}/clean")

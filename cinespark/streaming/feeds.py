@@ -38,3 +38,14 @@ def run(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows; when it runs again after a failure, it replaces them."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, through: int | None = None) -> DataFrame:
+    """The rows of all micro-batches, or of those up to ``through``."""
+    rows = spark.read.parquet(path)
+    return (rows if through is None else rows.where(rows["batch"] <= through)).drop("batch")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinespark.operators.cleaning import clean_movies, rejected_movies
 from cinespark.sources.files import _CSV_READ
 from cinespark.sources.tables import MOVIES_RAW_SCHEMA
-from cinespark.streaming.feeds import run_batches, table_stream
+from cinespark.streaming.feeds import run_batches, table_stream, write_batch
 
 
 def catalog_file_stream(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -28,12 +28,8 @@ def clean_stream(raw: DataFrame, clean_out: str, rejected_out: str, checkpoint:
     """Clean arriving rows into ``clean_out`` and quarantine dropped rows in ``rejected_out``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        clean_movies(batch).write.mode("overwrite").parquet(f"{clean_out}/batch={batch_id}")
-        rejected_movies(batch).write.mode("overwrite").parquet(f"{rejected_out}/batch={batch_id}")
+        write_batch(clean_movies(batch), clean_out, batch_id)
+        write_batch(rejected_movies(batch), rejected_out, batch_id)
         batch.unpersist()
 
     run_batches(raw, write, checkpoint)
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch")

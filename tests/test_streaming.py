@@ -12,7 +12,6 @@ from cinespark.operators import ratings as rt
 from cinespark.operators.cleaning import clean_movies, rejected_movies
 from cinespark.plans import streams
 from cinespark.sources import tables
-from cinespark.streaming.keyed_table import SEED_BATCH, compact, marked, read_merged, write_batch
 from cinespark.streaming.ratings import kept_events
 from tests.compare import rows_of
 
@@ -98,9 +97,13 @@ def test_daily_counts_restart_equals_batch(spark, data, scratch, time_zone):
     assert rows_of(got.collect()) == rows_of(expected.collect())
     late = spark.read.parquet(f"{base}/late")
     assert late.count() == kept.count() - on_time.count()
-    closed = spark.read.parquet(f"{base}/daily/closed/rows")
-    assert closed.count() == closed.select("movieId", "day_start").distinct().count() > 0
-    assert closed.groupBy("day_start").agg(F.count_distinct("through").alias("n")).where("n > 1").count() == 0
+    newest = kept.agg(F.max("received_at")).first()[0]
+    closed = spark.read.parquet(f"{base}/closed")
+    assert closed.groupBy("day_start").agg(F.count_distinct("batch").alias("n")).where("n > 1").count() == 0
+    complete = expected.where(F.unix_seconds("day_start") + 3 * 86400 < F.unix_seconds(F.lit(newest)))
+    in_arrival_order = not data.endswith("odd")
+    if in_arrival_order:
+        assert rows_of(closed.drop("batch").collect()) == rows_of(complete.collect())
 
 
 def test_catalog_file_stream_equals_batch(spark, data, scratch):
@@ -136,23 +139,3 @@ def test_a_folder_of_part_files_equals_one_file_and_none_is_an_error(spark, data
     split_into(source, "ratings_raw", tables.table_path(f"{scratch}/empty", "ratings_raw"), 1)
     with pytest.raises(FileNotFoundError):
         job(spark, f"{scratch}/empty")
-
-
-def test_a_half_written_seed_is_replaced(spark, data_root, scratch):
-    folder = f"{data_root}/sf0.001"
-    current = rt.dump_as_current(rt.latest_ratings(tables.ratings_raw(spark, folder)))
-    write_batch(current.limit(5), f"{scratch}/current", SEED_BATCH)
-    got = streams.rating_stream_upsert(spark, folder, scratch)
-    expected = rt.ratings_upsert(tables.ratings_raw(spark, folder), tables.rating_updates(spark, folder))
-    assert rows_of(got.select(*expected.columns).collect()) == rows_of(expected.collect())
-
-
-def test_snapshots_replace_the_log(spark, scratch):
-    def added(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
-
-    for batch in range(4):
-        write_batch(spark.createDataFrame([(1, 1), (batch, 10)], "k int, n bigint"), scratch, batch)
-        compact(spark, scratch, added, every=2)
-    assert marked(spark, f"{scratch}/snapshots") == [2]
-    assert {r.k: r.n for r in read_merged(spark, scratch, added).collect()} == {0: 10, 1: 14, 2: 10, 3: 10}
