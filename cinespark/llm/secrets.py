@@ -13,6 +13,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinespark.session import cut_lineage
+
 # A name that secrets are assigned to, and the sign of assignment.
 NAMED = r"(?i:passw(?:or)?d|pwd|passphrase|secret|token|key|credential)[A-Za-z0-9_\-]{0,12}[\"'`]?[ \t]{0,3}(?:=>|:=|=|:)[ \t]{0,3}"
 # What is assigned to such a name, of any length and with any symbols: up to the closing quote, or else to white space.
@@ -170,10 +172,15 @@ def with_features(findings: DataFrame) -> DataFrame:
 
 
 def fit_secrets(findings: DataFrame) -> PipelineModel:
-    """Train the forest on labelled findings: (value, before, after, label)."""
+    """Train the forest on labelled findings: (value, before, after, label).
+
+    The few findings and their features are written down first: the forest reads them in many
+    jobs, and each would plan and compute all expressions behind them again.
+    """
     forest = RandomForestClassifier(numTrees=30, maxDepth=7, seed=7, featureSubsetStrategy="onethird")
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]
-    return Pipeline(stages=stages).fit(with_features(findings).coalesce(1))
+    rows = with_features(cut_lineage(findings)).select(*FEATURES, "label").coalesce(1)
+    return Pipeline(stages=stages).fit(cut_lineage(rows))
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel) -> DataFrame:
