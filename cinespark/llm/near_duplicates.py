@@ -5,6 +5,10 @@ in some order and stand close together there. Candidates are the nearest neighbo
 order and, for regions of any size that share a prefix, the pairs with the region's most
 typical member, so that a region of n texts gives about n candidates at each depth. Every
 link is confirmed on the full shingle sets.
+
+Where more texts stand close together than neighbours are taken, as pages of one template do, a
+link could be pushed out. Such crowded regions are searched exactly: sets that are alike share one
+of their rarest shingles, so their texts meet there, while what the template repeats stays out.
 """
 
 from __future__ import annotations
@@ -95,8 +99,9 @@ def _sorted_keys(classes: DataFrame) -> DataFrame:
     return keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
 
 
-def candidates_in_order(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Candidate pairs among sorted keys, with the number of levels on which each pair agrees."""
+def candidates_in_order(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Candidate pairs among sorted keys, the number of levels on which each pair agrees, and
+    whether the pair spans all neighbours taken, so that further ones may be as close."""
     left, right = [], []
     for lag in range(1, NEIGHBOURS + 1):
         left.append(np.arange(len(ids) - lag))
@@ -116,11 +121,14 @@ def candidates_in_order(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
     a, b = np.concatenate(left), np.concatenate(right)
     agree = (keys[a] == keys[b])[:, 1:].sum(axis=1) * (keys[a, 0] == keys[b, 0])
     near = agree >= AGREEING_LEVELS
-    return ids[a[near]], ids[b[near]], agree[near]
+    last = NEIGHBOURS * len(ids) - NEIGHBOURS * (NEIGHBOURS + 1) // 2
+    place = np.arange(len(a))
+    crowded = (place < last) & (place >= last - len(ids) + NEIGHBOURS)
+    return ids[a[near]], ids[b[near]], agree[near], crowded[near]
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct candidate pairs (a, b) with a weight that grows with their likeness."""
+    """Distinct candidate pairs (a, b) with a weight that grows with their likeness, and ``crowded``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids = np.empty((0, LEVELS + 1), np.uint8), np.empty(0, np.int64)
@@ -128,12 +136,12 @@ def _candidates(classes: DataFrame) -> DataFrame:
             new = np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype=np.uint8).reshape(-1, LEVELS + 1)
             keys = np.concatenate([keys[-NEIGHBOURS:], new])
             ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(1).to_numpy()])
-            a, b, agree = candidates_in_order(keys, ids)
-            columns = [np.minimum(a, b), np.maximum(a, b), agree.astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "weight"])
+            a, b, agree, crowded = candidates_in_order(keys, ids)
+            columns = [np.minimum(a, b), np.maximum(a, b), agree.astype(np.int64), crowded]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "weight", "crowded"])
 
-    pairs = map_batches(_sorted_keys(classes), run, "a bigint, b bigint, weight bigint")
-    return pairs.where("a < b").groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    pairs = map_batches(_sorted_keys(classes), run, "a bigint, b bigint, weight bigint, crowded boolean")
+    return pairs.where("a < b").groupBy("a", "b").agg(F.sum("weight").alias("weight"), F.max("crowded").alias("crowded"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -174,6 +182,66 @@ def _shingles_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return with_text_columns(needed, "shingles binary, n bigint", start, ["id"])
 
 
+def _each_shingle(members: DataFrame) -> DataFrame:
+    """One row per shingle of each member (id, group, n, shingles)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = batch.column(3).to_pylist()
+            for a, b in slices(sets):
+                sizes = batch.column(2).to_numpy()[a:b]
+                columns = [np.repeat(batch.column(c).to_numpy()[a:b], sizes) for c in range(3)]
+                columns.append(np.frombuffer(b"".join(sets[a:b]), dtype=np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "group", "n", "shingle"])
+
+    return map_batches(members.select("id", "group", "n", "shingles"), run, "id bigint, group bigint, n bigint, shingle bigint")
+
+
+def _rare_meetings(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of members of different groups whose sets can be ``percent`` per cent alike.
+
+    With every set sorted from the rarest shingle to the most frequent, two sets that are alike
+    share one among the first of both, up to the place after which too few are left. Shingles of
+    a single member count as places only, and those of a single group bring no pairs.
+    """
+    each = _each_shingle(members)
+    holders = each.groupBy("shingle").agg(F.count("*").alias("rows_of_key"), (F.min("group") < F.max("group")).alias("meets"))
+    holders = holders.where("rows_of_key > 1").withColumn("holders", F.col("rows_of_key"))
+    total = members.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    shared = join_by_key(each, holders, ["shingle"], total).groupBy("id", "group", "n").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle", "meets"))).alias("shared"))
+    alone = F.col("n") - F.size("shared")
+    places = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    first = F.slice("shared", 1, F.greatest(F.lit(0), places - alone).cast("int"))
+    found = shared.select("id", "group", "n", alone.alias("alone"), F.posexplode(first).alias("at", "s")).where("s.meets")
+    found = cut_lineage(found.select("s.shingle", "id", "group", "n", (F.col("n") - F.col("alone") - F.col("at")).alias("left")))
+    a, b = found.alias("a"), found.alias("b")
+    enough = (100 + percent) * F.least("a.left", "b.left") >= percent * (F.col("a.n") + F.col("b.n"))
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.group") < F.col("b.group")) & enough)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+
+
+def _links_between(groups: DataFrame, pairs: DataFrame, tried: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links between different ``groups`` (node, component) of what ``pairs`` holds.
+
+    Groups with a crowded pair between them are searched exactly, the others by their pairs
+    that were not ``tried`` before.
+    """
+    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
+    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
+    apart = pairs.join(of_a, "a", "left").join(of_b, "b", "left").select(
+        "a", "b", "crowded", F.coalesce("group_a", "a").alias("group_a"), F.coalesce("group_b", "b").alias("group_b"))
+    apart = cut_lineage(apart.where("group_a <> group_b"))
+    crowded = cut_lineage(apart.where("crowded").select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct())
+    in_a = crowded.select(F.col("group").alias("group_a"), F.lit(True).alias("in_a"))
+    in_b = crowded.select(F.col("group").alias("group_b"), F.lit(True).alias("in_b"))
+    loose = apart.join(in_a, "group_a", "left").join(in_b, "group_b", "left").where("in_a is null or in_b is null")
+    loose = loose.join(tried, ["a", "b"], "left_anti")
+    members = sets.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    meetings = _rare_meetings(members.join(crowded, "group", "left_semi"), percent)
+    return _confirmed(loose.select("a", "b").unionByName(meetings), sets, percent)
+
+
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -197,16 +265,12 @@ def near_duplicates(
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = cut_lineage(_shingles_of(docs, ends, words))
 
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
+    both = pairs.select("a", "b", "weight").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight"))
     best = both.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b"))
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = cut_lineage(_confirmed(best, sets, percent))
     groups = components(links)
-    of_a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    of_b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    apart = pairs.join(best, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
-    apart = apart.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-    groups = components(links.unionByName(_confirmed(apart, sets, percent)))
+    groups = components(links.unionByName(_links_between(groups, pairs, best, sets, percent)))
 
     named = classes.drop("signature").join(groups.withColumnRenamed("node", "id"), "id", "left")
     named = named.select(*keys, "rows_of_key", F.coalesce("component", "id").alias("component_id"))

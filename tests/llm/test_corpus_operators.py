@@ -238,3 +238,23 @@ def test_archives_round_trip(spark, scratch):
     assert [r.page_id for r in archives.find_captures(wanted, scratch).collect()] == [2]
     for archive in Path(scratch, "archives").glob("*.warc.gz"):
         assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\n")
+
+
+@pytest.mark.parametrize("shared", [0.75, 0.87])
+def test_near_copies_among_pages_of_one_template(documents_of, shared):
+    """Made-up pages in pairs that are 84 per cent alike; others share up to 77 per cent of their shingles."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(round(400 * shared))]
+    rows = []
+    for pair in range(400):
+        own = [f"p{pair}x{i}" for i in range(400 - len(template))]
+        twin = [*own]
+        changed = 36 if shared < 0.8 else 35
+        twin[:changed] = [f"q{pair}x{i}" for i in range(changed)]
+        rows += [" ".join(template + own), " ".join(template + twin)]
+    rng.shuffle(rows)
+    first = {}
+    for i, row in enumerate(rows):
+        first.setdefault(row.split()[-1], i)
+    found = near_duplicates.near_duplicates(documents_of(list(enumerate(rows))), words=1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: first[row.split()[-1]] for i, row in enumerate(rows)}
