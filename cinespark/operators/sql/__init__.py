@@ -15,7 +15,7 @@ from importlib import resources
 # Shared steps, each after the steps it uses.
 _SHARED = [
     "typed_movies", "clean_movies", "rank_movies", "documents", "movie_tfidf", "doc_pairs",
-    "latest_ratings", "movie_rating_stats",
+    "latest_ratings", "movie_rating_stats", "deviations",
 ]
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinespark.operators import catalog as cat
 from cinespark.operators import cleaning, ranking, reports
 from cinespark.operators.basic import sort_by
+from cinespark.operators.history import merge_delivery
 from cinespark.plans.common import movies, output_path, write_table
 from cinespark.sources import tables
-from cinespark.sources.files import stage_dataset
+from cinespark.sources.files import parquet_sink, stage_dataset
 
 
 def stage_movies(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -144,3 +147,16 @@ def movie_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
     stats = rt.movie_rating_stats(rt.latest_ratings(tables.ratings_raw(spark, folder)))
     return cat.movie_rating_summary(cat.distinct_clean_movies(movies(spark, folder)), stats)
+
+
+def catalog_history(deliveries: list[tuple[dt.date, DataFrame]], base: str, history: DataFrame | None = None) -> DataFrame:
+    """Merge deliveries of the clean catalog, oldest first, into ``history`` and keep the result.
+
+    Each merge reads the history as last written and writes the next one to its own folder
+    ``<number>-<day>`` below ``base``, so a stopped run leaves the earlier state whole. A daily
+    job passes the day's delivery, the history of the run before and a new ``base``. Returns the
+    history after the newest delivery: each version of a movie with the days on which it was valid.
+    """
+    for number, (day, delivery) in enumerate(deliveries, 1):
+        history = parquet_sink(merge_delivery(history, delivery, day), f"{base}/{number}-{day}")
+    return history

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinespark.operators import cleaning, ranking
-from cinespark.operators.co_rating import similar_by_ratings
+from cinespark.operators.co_rating import similar_by_ratings, similar_users
+from cinespark.operators import evaluation
 from cinespark.operators import ratings as rt
 from cinespark.operators import recommend as rec
 from cinespark.plans.common import movies, output_path, triples, write_table
@@ -131,3 +132,22 @@ def weekly_model_errors(spark: SparkSession, folder: str) -> DataFrame:
     """How well the model of the rating dump foresees each later week's events, to know when to refit."""
     model = rec.fit_rating_model(triples(spark, folder))
     return rec.weekly_errors(model, kept_events(tables.rating_updates(spark, folder)))
+
+
+def recommend_similar_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ten most alike by their current ratings, to form taste groups."""
+    return similar_users(rt.latest_ratings(tables.ratings_raw(spark, folder)))
+
+
+def rating_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid rating with what was known beforehand about its user and movie, to train other models."""
+    return evaluation.rating_features(cleaning.valid_ratings(tables.ratings_raw(spark, folder)))
+
+
+def recommendation_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether users' later ratings fall on their recommended movies more than on merely popular ones."""
+    rated = triples(spark, folder).select("userId", "movieId").distinct()
+    stats = movie_rating_stats(spark, folder)
+    later = rt.ratings_upsert(tables.ratings_raw(spark, folder), tables.rating_updates(spark, folder))
+    later = later.select("userId", "movieId", "rating").join(stats, "movieId", "left_semi")
+    return evaluation.list_hits(later, rated, recommend_top10(spark, folder), stats)
