@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from cinespark.operators import evaluation
 from cinespark.operators.evaluation import list_hits
 from cinespark.operators.history import merge_delivery
 from cinespark.plans.catalog import catalog_history
@@ -57,3 +60,14 @@ def test_list_hits_equal_written_lists(spark):
 
     rows = {r[0]: tuple(round(v, 9) if isinstance(v, float) else v for v in r[1:]) for r in found.collect()}
     assert rows == {k: (*figures(None, k), *figures(model, k), *figures(popular, k)) for k in range(1, 11)}
+
+
+def test_rating_features_sum_up_far_fewer_periods_than_ratings(spark):
+    """A user who rates one movie a day for five years needs a handful of sums, not one a day."""
+    days = 5 * 365
+    ratings = spark.range(days).selectExpr(
+        "1L AS userId", "id AS movieId", "CAST(id % 10 + 1 AS DOUBLE) / 2 AS rating", "id * 86400 AS timestamp")
+    assert ratings.select(F.floor(F.col("timestamp") / evaluation.PERIOD_SECONDS)).distinct().count() <= 6
+    found = evaluation.rating_features(ratings).orderBy("timestamp").collect()
+    assert [r.user_ratings for r in found] == list(range(days)) and found[0].user_mean is None
+    assert all(abs(r.user_mean * n - sum(x.rating for x in found[:n])) < 1e-6 for n, r in enumerate(found) if n % 97 == 1)
