@@ -9,6 +9,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,26 @@ def test_model_scores_match_direct_counts(documents_of, texts, repeated):
         assert rows[i].score is None if not own else math.isclose(rows[i].score, score / len(own), rel_tol=1e-9)
 
 
+def test_model_scores_do_not_depend_on_the_number_of_groups(documents_of, texts, monkeypatch):
+    docs = documents_of(list(enumerate([*texts, "again " * 900_000])))
+    usual = {r.doc_id: r for r in language_model.language_model_scores(docs).collect()}
+    monkeypatch.setattr(language_model, "GROUP_WORDS", 100)
+    for row in language_model.language_model_scores(docs).collect():
+        assert row[:3] == usual[row.doc_id][:3]
+        assert math.isclose(row.score or 0.0, usual[row.doc_id].score or 0.0, rel_tol=1e-12)
+
+
+def test_a_slice_of_texts_makes_few_packed_rows_in_a_large_corpus():
+    """Groups grow in number with the corpus; the rows that a slice of it brings must not."""
+    none = np.array([], np.int64)
+    words = language_model.Vocabulary(none, none, np.array([0]), 10**12, 0)
+    texts = [" ".join(f"w{i}" for i in range(k, k + 20_000)).encode() for k in (0, 10_000)]
+    rows = language_model._dealt(np.array([1, 2]), texts, words, (none, none))
+    assert len(rows) <= 2 * language_model.PARTS + 1
+    pairs = [language_model._unpacked(packed) for number, packed in rows if number % 3 == language_model.SECOND]
+    assert sum(table[3].sum() for table in pairs) == 40_000
+
+
 def test_wand_finds_what_full_scoring_finds():
     rng = random.Random(2)
     words = [f"w{i}" for i in range(60)]
